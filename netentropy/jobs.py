@@ -372,3 +372,10 @@ def report_volume_dedup(spark, folder):
     return dedup_volume_reports(read_table(spark, folder, "volume_reports"))
 
 
+
+
+def approx_entropy_profile(spark, folder, host=PRIMARY_HOST):
+    """The per-bucket profile with sketch-based entropies for flood-scale buckets."""
+    from netentropy.operators.approx import approx_entropy_profile as approx
+
+    return approx(_packets(spark, folder), host)

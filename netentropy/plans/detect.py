@@ -73,13 +73,20 @@ def detect(
 
     Raises :class:`PcaError` below two closed buckets or without variance.
     """
-    features = PCA_FEATURES if features is None else list(features)
     profile = (
         closed_profile(packets, host, label)
         if drop_last
         else entropy_profile(packets, host, by=[label])
     )
-    closed = reliable_checkpoint(profile)
+    return detect_profile(reliable_checkpoint(profile), k, label, features)
+
+
+def detect_profile(
+    closed: DataFrame, k: int = 5, label: str = "bucket", features: list[str] | None = None
+) -> Detection:
+    """The detection over profile rows of closed buckets (for example, windows a stream has
+    already closed). ``closed`` is read several times, so it should be materialised."""
+    features = PCA_FEATURES if features is None else list(features)
     values, vectors = fit_components(closed, features)
     scored = with_score(project(closed, vectors, features))
     top = top_anomalies(scored.select(label, "pca_d1", "pca_d2", "score"), k, label=label)
@@ -122,6 +129,14 @@ def detect_by(
     return GroupDetection(closed, comps, scored, top)
 
 
-__all__ = ["Detection", "GroupDetection", "PcaError", "closed_profile", "detect", "detect_by"]
+__all__ = [
+    "Detection",
+    "GroupDetection",
+    "PcaError",
+    "closed_profile",
+    "detect",
+    "detect_by",
+    "detect_profile",
+]
 
 

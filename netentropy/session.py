@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,16 +14,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Checkpoints, streaming state and job-made tables go below it, so they survive the loss of
-    any executor. The setting is read from the session; it is an error when it is missing.
+    any executor. The setting is read from the session (or a checkpoint folder already set on
+    the context). Only a local-mode session without one gets a fresh temporary folder; on a
+    cluster a missing setting is an error.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
-    sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="netentropy-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -47,7 +52,7 @@ def local_session(
 ) -> SparkSession:
     """A local session tuned for development and tests.
 
-    ``checkpoint_dir`` is only applied when the session has no ``spark.checkpoint.dir`` yet.
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir`` when a new session is created.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -60,12 +65,12 @@ def local_session(
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not spark.conf.get(CHECKPOINT_CONF, None):
-        spark.conf.set(CHECKPOINT_CONF, checkpoint_dir)
     return spark
 
 
