@@ -18,15 +18,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    schema=None,
 ) -> DataFrame:
-    """Streaming read of table ``name``: new files named ``<name>.parquet`` or
+    """Streaming read of table ``name``: files named ``<name>.parquet`` or
     ``<name>-*.parquet`` in ``folder`` are picked up as they arrive.
 
-    The schema is taken from the stored table, as file streams need a fixed schema.
+    File streams need a fixed schema; by default it is taken from the files already there.
     """
-    schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    pattern = f"{{{name}.parquet,{name}-*.parquet}}"
+    if schema is None:
+        schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
