@@ -75,10 +75,14 @@ def local_session(
 
 
 def reliable_checkpoint(df):
-    """Materialises ``df`` under the shared checkpoint folder and cuts its lineage.
+    """Writes ``df`` once as a Parquet table below the shared checkpoint folder and returns
+    a frame reading it back, which cuts the lineage.
 
     Used for small intermediate results read by several actions (a profile feeds the PCA fit,
-    the projections and four reports), so a lost executor never forces the packet scan again.
+    the projections and four reports), so a lost executor never forces the packet scan
+    again. Unlike an unpersisted ``Dataset.checkpoint``, the input is computed only once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
