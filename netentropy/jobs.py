@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netentropy.functions.text import java_trim, size_class
+from netentropy.functions.text import size_class
 from netentropy.operators import hosts as H
 from netentropy.operators import packets as P
 from netentropy.operators import profile as PR
@@ -35,13 +35,14 @@ PRIMARY_HOST = "10.20.0.5"
 LINE_KEYS = ["line_id", "capture_id", "line_no"]
 
 
-def _packets(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "packets")
+def _packets(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    """The packet table; ``spread`` for jobs with heavy per-packet work (the profiles)."""
+    return read_table(spark, folder, "packets", spread=spread)
 
 
-def _host_packets(spark: SparkSession, folder: str) -> DataFrame:
+def _host_packets(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
     return H.attach_hosts(
-        _packets(spark, folder),
+        _packets(spark, folder, spread),
         read_table(spark, folder, "captures"),
         read_table(spark, folder, "monitored_hosts"),
     )
@@ -116,7 +117,7 @@ def direction_counts(spark, folder, host=PRIMARY_HOST):
 
 def direction_counts_per_host(spark, folder):
     """Outbound and inbound packets per bucket for every monitored host."""
-    df = _host_packets(spark, folder)
+    df = _host_packets(spark, folder, spread=False)
     return PR.direction_counts(df, F.col("host_address"), ["host_id", "bucket"])
 
 
@@ -130,7 +131,7 @@ def size_class_histogram(spark, folder, host=PRIMARY_HOST):
 
 def value_histograms(spark, folder, host=PRIMARY_HOST):
     """Packets per bucket, feature and exact value."""
-    hist = PR.value_histograms(_packets(spark, folder), host)
+    hist = PR.value_histograms(_packets(spark, folder, spread=True), host)
     return hist.select("bucket", "feature", "value", "n")
 
 
@@ -140,26 +141,26 @@ def grouped_entropy(spark, folder):
 
 
 def outbound_entropy(spark, folder, host=PRIMARY_HOST):
-    return PR.outbound_entropy(_packets(spark, folder), host)
+    return PR.outbound_entropy(_packets(spark, folder, spread=True), host)
 
 
 def inbound_entropy(spark, folder, host=PRIMARY_HOST):
-    return PR.inbound_entropy(_packets(spark, folder), host)
+    return PR.inbound_entropy(_packets(spark, folder, spread=True), host)
 
 
 def entropy_profile(spark, folder, host=PRIMARY_HOST):
     """Volume and the eight entropies per bucket."""
-    return PR.entropy_profile(_packets(spark, folder), host)
+    return PR.entropy_profile(_packets(spark, folder, spread=True), host)
 
 
 def entropy_profile_closed(spark, folder, host=PRIMARY_HOST):
     """The profile of every closed bucket: the rows the detection fits on."""
-    return D.closed_profile(_packets(spark, folder), host)
+    return D.closed_profile(_packets(spark, folder, spread=True), host)
 
 
 def entropy_profile_by_minute(spark, folder, host=PRIMARY_HOST):
     """The profile over one-minute event-time buckets."""
-    df = P.with_time_bucket(_packets(spark, folder), 60)
+    df = P.with_time_bucket(_packets(spark, folder, spread=True), 60)
     return PR.entropy_profile(df, host)
 
 
@@ -175,7 +176,7 @@ def entropy_profile_per_host(spark, folder):
 
 def entropy_profile_by_runs(spark, folder):
     """The profile with buckets as runs of one label per capture in arrival order."""
-    df = R.assign_runs(_host_packets(spark, folder), ["capture_id"])
+    df = R.assign_runs(_host_packets(spark, folder, spread=False), ["capture_id"])
     prof = PR.entropy_profile(df, F.col("host_address"), ["capture_id", "run_start", "bucket"])
     return prof
 
@@ -199,12 +200,12 @@ def inbound_entropy_report_per_host(spark, folder):
 
 def feature_matrix(spark, folder, host=PRIMARY_HOST):
     """The five detection features of every closed bucket as one array."""
-    closed = D.closed_profile(_packets(spark, folder), host)
+    closed = D.closed_profile(_packets(spark, folder, spread=True), host)
     return closed.select("bucket", F.array(*[F.col(f) for f in PCA_FEATURES]).alias("features"))
 
 
 def _detection(spark, folder, host=PRIMARY_HOST, k=5):
-    return D.detect(_packets(spark, folder), host, k=k)
+    return D.detect(_packets(spark, folder, spread=True), host, k=k)
 
 
 def pca_fit(spark, folder, host=PRIMARY_HOST):
@@ -266,7 +267,7 @@ def report_volume(spark, folder, host=PRIMARY_HOST):
 
 def report_entropy(spark, folder, host=PRIMARY_HOST):
     """The entropyTime table: inbound address and port entropies of every closed bucket."""
-    closed = D.closed_profile(_packets(spark, folder), host)
+    closed = D.closed_profile(_packets(spark, folder, spread=True), host)
     return RP.report_entropy(closed)
 
 
@@ -277,26 +278,26 @@ def report_strings(spark, folder, host=PRIMARY_HOST):
 
 def _run_detection(spark, packets, host, store, label="bucket", k=5):
     result = D.detect(packets, host, k=k, label=label)
-    RP.write_reports(spark, result.reports(), store)
+    RP.write_reports(spark, result.reports(), store, rows=result.report_rows())
     return result.top.select("rank", label, "pca_d1", "pca_d2", "score")
 
 
 def detect_anomalies(spark, folder, host=PRIMARY_HOST, store=None, k=5):
     """The whole job: profile, drop the open bucket, PCA, top k, append the four reports."""
     store = store or TableStore(stable_path(spark, "reports"))
-    return _run_detection(spark, _packets(spark, folder), host, store, k=k)
+    return _run_detection(spark, _packets(spark, folder, spread=True), host, store, k=k)
 
 
 def detect_anomalies_by_minute(spark, folder, host=PRIMARY_HOST, store=None, k=5):
     """The whole job over one-minute event-time buckets."""
     store = store or TableStore(stable_path(spark, "reports_by_minute"))
-    df = P.with_time_bucket(_packets(spark, folder), 60)
+    df = P.with_time_bucket(_packets(spark, folder, spread=True), 60)
     return _run_detection(spark, df, host, store, k=k)
 
 
 def detect_anomalies_from_lines(spark, folder, host=PRIMARY_HOST, store=None, quarantine=None, k=5):
     """The whole job from raw log lines: parse, quarantine bad lines, detect, append reports."""
-    lines = read_table(spark, folder, "packet_lines")
+    lines = read_table(spark, folder, "packet_lines", spread=True)
     quarantine_to(lines, quarantine or TableStore(scratch_path(spark, "quarantine")))
     packets = parse_log_lines(lines, keep=LINE_KEYS)
     store = store or TableStore(stable_path(spark, "reports_from_lines"))
@@ -311,7 +312,7 @@ def detect_anomalies_per_host(spark, folder, k=5):
 
 def detect_anomalies_per_capture(spark, folder, k=5):
     """One detection per capture with buckets as runs in arrival order; top k of each."""
-    df = R.assign_runs(_host_packets(spark, folder), ["capture_id"])
+    df = R.assign_runs(_host_packets(spark, folder, spread=False), ["capture_id"])
     result = D.detect_by(
         df, ["capture_id"], F.col("host_address"), k=k, label="run_start", extra_keys=["bucket"]
     )
@@ -330,8 +331,8 @@ def jdbc_append(spark, folder, url=None, properties=None, host=PRIMARY_HOST):
         url = derby_url(stable_path(spark, "reports_db"))
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     store = JdbcStore(url, properties or {})
-    result = D.detect(_packets(spark, folder), host)
-    return RP.write_reports(spark, result.reports(), store)
+    result = D.detect(_packets(spark, folder, spread=True), host)
+    return RP.write_reports(spark, result.reports(), store, rows=result.report_rows())
 
 
 # ---------------------------------------------------------------- raw logs
@@ -359,7 +360,7 @@ def raw_packet_archive(spark, folder, store=None, quarantine=None):
 
 def entropy_profile_from_lines(spark, folder, host=PRIMARY_HOST, quarantine=None):
     """The per-bucket profile of one host from raw log lines, bad lines quarantined."""
-    lines = read_table(spark, folder, "packet_lines")
+    lines = read_table(spark, folder, "packet_lines", spread=True)
     quarantine_to(lines, quarantine or TableStore(scratch_path(spark, "quarantine")))
     return PR.entropy_profile(parse_log_lines(lines, keep=LINE_KEYS), host)
 
@@ -378,4 +379,4 @@ def approx_entropy_profile(spark, folder, host=PRIMARY_HOST):
     """The per-bucket profile with sketch-based entropies for flood-scale buckets."""
     from netentropy.operators.approx import approx_entropy_profile as approx
 
-    return approx(_packets(spark, folder), host)
+    return approx(_packets(spark, folder, spread=True), host)

@@ -138,12 +138,12 @@ def fit_components_by(
 
 
 def fit_components(
-    df: DataFrame, features: list[str] | None = None, k: int = 2
-) -> tuple[np.ndarray, np.ndarray]:
+    df: DataFrame, features: list[str] | None = None, k: int = 2, with_count: bool = False
+):
     """One fit over all rows: ``(eigenvalues, loadings)`` as small local arrays.
 
     Only the covariance summary (one row) reaches the driver. Raises :class:`PcaError` below
-    two rows or when the total variance is zero.
+    two rows or when the total variance is zero. ``with_count`` adds the row count.
     """
     features = PCA_FEATURES if features is None else list(features)
     row = covariance_summary(df, features).collect()[0]
@@ -152,7 +152,8 @@ def fit_components(
     cov = covariance_reader(len(features))(row.asDict())
     if not np.trace(cov) > 0:
         raise PcaError("the features have no variance, so there are no principal components")
-    return eigen_solver(k)(cov)
+    values, vectors = eigen_solver(k)(cov)
+    return (values, vectors, int(row["n"])) if with_count else (values, vectors)
 
 
 def components_frame(spark, values: np.ndarray, vectors: np.ndarray, features: list[str]):

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from netentropy.operators.packets import drop_greatest
 from netentropy.operators.pca import (
@@ -42,6 +41,8 @@ class Detection:
     top: DataFrame
     label: str = "bucket"
     features: tuple = tuple(PCA_FEATURES)
+    buckets: int | None = None
+    k: int = 5
 
     def components(self) -> DataFrame:
         return components_frame(
@@ -51,14 +52,30 @@ class Detection:
     def reports(self, as_strings: bool = False) -> dict[str, DataFrame]:
         return report_tables(self.closed, self.scored, self.top, self.label, as_strings)
 
+    def report_rows(self) -> dict[str, int] | None:
+        """Row counts of the four reports, known from the fit without another job."""
+        if self.buckets is None:
+            return None
+        n = self.buckets
+        return {"topx": min(self.k, n), "pcaTime": n, "bytesNumTime": n, "entropyTime": n}
+
 
 def closed_profile(
-    packets: DataFrame, host: str | Column, label: str = "bucket", by: list[str] | None = None
+    packets: DataFrame,
+    host: str | Column,
+    label: str = "bucket",
+    by: list[str] | None = None,
+    extra_keys: list[str] | None = None,
 ) -> DataFrame:
-    """The per-bucket profile without each group's greatest (still open) label."""
+    """The per-bucket profile without each group's greatest (still open) label.
+
+    The open bucket's packets are removed before profiling: the greatest label comes from a
+    one-column pass over the packets, so the profile itself is computed once. Every other
+    bucket's values are unchanged, as each profile row depends only on its own packets.
+    """
     by = list(by or [])
-    profile = entropy_profile(packets, host, by=[*by, label])
-    return drop_greatest(profile, label, by)
+    closed_packets = drop_greatest(packets, label, by)
+    return entropy_profile(closed_packets, host, by=[*by, label, *(extra_keys or [])])
 
 
 def detect(
@@ -87,10 +104,10 @@ def detect_profile(
     """The detection over profile rows of closed buckets (for example, windows a stream has
     already closed). ``closed`` is read several times, so it should be materialised."""
     features = PCA_FEATURES if features is None else list(features)
-    values, vectors = fit_components(closed, features)
+    values, vectors, n = fit_components(closed, features, with_count=True)
     scored = with_score(project(closed, vectors, features))
     top = top_anomalies(scored.select(label, "pca_d1", "pca_d2", "score"), k, label=label)
-    return Detection(closed, values, vectors, scored, top, label, tuple(features))
+    return Detection(closed, values, vectors, scored, top, label, tuple(features), n, k)
 
 
 @dataclass
@@ -119,8 +136,7 @@ def detect_by(
     """
     features = PCA_FEATURES if features is None else list(features)
     extra = list(extra_keys or [])
-    profile = entropy_profile(packets, host, by=[*by, label, *extra])
-    closed = reliable_checkpoint(drop_greatest(profile, label, by))
+    closed = reliable_checkpoint(closed_profile(packets, host, label, by, extra))
     comps = fit_components_by(closed, by, features, min_rows=min_buckets)
     scored = with_score(project_by(closed, comps, by, features))
     top = top_anomalies(

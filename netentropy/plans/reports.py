@@ -68,14 +68,23 @@ def report_tables(
 
 
 def write_reports(
-    spark, tables: dict[str, DataFrame], store, mode: str = "append"
+    spark,
+    tables: dict[str, DataFrame],
+    store,
+    mode: str = "append",
+    rows: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Writes the tables in order and returns ``table_name, rows_written``."""
+    """Writes the tables in order and returns ``table_name, rows_written``.
+
+    ``rows`` gives row counts already known (for example from the fit); tables missing from
+    it are counted.
+    """
     written = []
     for name in REPORT_TABLES:
         if name not in tables:
             continue
         df = tables[name]
         store.append(name, df, mode=mode)
-        written.append((name, df.count()))
+        count = (rows or {}).get(name)
+        written.append((name, df.count() if count is None else count))
     return spark.createDataFrame(written, "table_name string, rows_written bigint")

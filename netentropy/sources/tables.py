@@ -9,13 +9,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Batch read of table ``name`` stored as ``<folder>/<name>.parquet``.
 
-    Filters and column selections on the result reach the Parquet scan. When the files give
-    fewer input splits than the cluster has task slots (a small table in one row group),
-    rows are spread round-robin over that many partitions, so the per-row work that follows
-    runs in parallel; large tables already have enough splits and are read as they are.
+    Filters and column selections on the result reach the Parquet scan. With ``spread``, when
+    the files give fewer input splits than the cluster has task slots (a small table in one
+    row group), rows are spread round-robin over that many partitions, so heavy per-row work
+    that follows runs in parallel; large tables already have enough splits and are read as
+    they are.
     """
     df = spark.read.parquet(table_path(folder, name))
     if spread:
