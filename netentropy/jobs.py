@@ -132,7 +132,7 @@ def size_class_histogram(spark, folder, host=PRIMARY_HOST):
 def value_histograms(spark, folder, host=PRIMARY_HOST):
     """Packets per bucket, feature and exact value."""
     hist = PR.value_histograms(_packets(spark, folder, spread=True), host)
-    return hist.select("bucket", "feature", "value", "n")
+    return PR.named_histograms(hist).select("bucket", "feature", "value", "n")
 
 
 def grouped_entropy(spark, folder):

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from netentropy.functions.entropy import entropy_from_counts
 from netentropy.operators.hosts import join_dimension
 from netentropy.operators.profile import (
+    FEATURE_CODES,
     INBOUND_FEATURES,
     OUTBOUND_FEATURES,
     PROFILE_FEATURES,
@@ -120,8 +121,8 @@ def approx_entropy_profile(
         tagged.filter(is_large).drop("_large"), by, top_k, tracked, rsd
     )
     per_feature = small_part.unionByName(large_part)
-    out_first = next(iter(OUTBOUND_FEATURES))
-    in_first = next(iter(INBOUND_FEATURES))
+    out_first = FEATURE_CODES[next(iter(OUTBOUND_FEATURES))]
+    in_first = FEATURE_CODES[next(iter(INBOUND_FEATURES))]
     feature = F.col("feature")
     folded = per_feature.groupBy(*by).agg(
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
@@ -129,7 +130,9 @@ def approx_entropy_profile(
             "packets"
         ),
         *[
-            F.coalesce(F.max(F.when(feature == name, F.col("entropy"))), F.lit(0.0)).alias(name)
+            F.coalesce(
+                F.max(F.when(feature == FEATURE_CODES[name], F.col("entropy"))), F.lit(0.0)
+            ).alias(name)
             for name in PROFILE_FEATURES
         ],
     )

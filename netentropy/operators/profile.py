@@ -57,6 +57,20 @@ PROFILE_FEATURES = [
 _OUT_MARKER = "~out"
 _IN_MARKER = "~in"
 
+# Small integer codes stand for the feature names inside the aggregations: hashing and
+# comparing one byte is cheaper than a name, and names are restored only for output.
+FEATURE_NAMES = [*OUTBOUND_FEATURES, *INBOUND_FEATURES, _OUT_MARKER, _IN_MARKER]
+FEATURE_CODES = {name: code for code, name in enumerate(FEATURE_NAMES)}
+
+
+def feature_code(name: str) -> Column:
+    return F.lit(FEATURE_CODES[name]).cast("tinyint")
+
+
+def feature_name(code: Column) -> Column:
+    """The feature name of a code column."""
+    return F.element_at(F.array(*[F.lit(n) for n in FEATURE_NAMES]), code.cast("int") + 1)
+
 
 def _value(source: str, size_width: int) -> Column:
     if source == SIZE:
@@ -68,14 +82,14 @@ def _direction_structs(features: list[str], table: dict, marker: str, size_width
     if not features:
         return [
             F.struct(
-                F.lit(marker).alias("feature"),
+                feature_code(marker).alias("feature"),
                 F.lit(None).cast("string").alias("value"),
                 F.col("bytes").cast("bigint").alias("bytes"),
             )
         ]
     return [
         F.struct(
-            F.lit(name).alias("feature"),
+            feature_code(name).alias("feature"),
             _value(table[name], size_width).alias("value"),
             (F.col("bytes") if i == 0 else F.lit(None)).cast("bigint").alias("bytes"),
         )
@@ -102,6 +116,7 @@ def feature_rows(
 ) -> DataFrame:
     """``*by, feature, value, bytes``: one row per packet and feature of its direction.
 
+    ``feature`` holds the feature's code (see :func:`feature_name`).
     The first feature row of each packet carries its byte size, so the rows of the first
     feature of each direction count every packet once. A direction with no requested
     feature gets one marker row per packet, so one-sided buckets keep their row.
@@ -121,7 +136,10 @@ def value_histograms(
     features: list[str] | None = None,
     size_width: int = 100,
 ) -> DataFrame:
-    """``*by, feature, value, n, bytes``: packets per distinct value of each feature."""
+    """``*by, feature, value, n, bytes``: packets per distinct value of each feature.
+
+    ``feature`` holds codes; :func:`named_histograms` gives the names.
+    """
     by = ["bucket"] if by is None else list(by)
     rows = feature_rows(df, host, by, features, size_width)
     return rows.groupBy(*by, "feature", "value").agg(
@@ -129,14 +147,22 @@ def value_histograms(
     )
 
 
+def named_histograms(hist: DataFrame) -> DataFrame:
+    """Histograms with feature names instead of codes, without the direction markers."""
+    markers = [FEATURE_CODES[_OUT_MARKER], FEATURE_CODES[_IN_MARKER]]
+    return hist.filter(~F.col("feature").isin(markers)).withColumn(
+        "feature", feature_name(F.col("feature"))
+    )
+
+
 def profile_from_histograms(
     hist: DataFrame, by: list[str], features: list[str] | None = None
 ) -> DataFrame:
     """Folds histograms into ``*by, bytes, packets, out_packets, in_packets, <entropies>``."""
     features = PROFILE_FEATURES if features is None else features
     out, inb = _split(features)
-    out_first = out[0] if out else _OUT_MARKER
-    in_first = inb[0] if inb else _IN_MARKER
+    out_first = FEATURE_CODES[out[0] if out else _OUT_MARKER]
+    in_first = FEATURE_CODES[inb[0] if inb else _IN_MARKER]
     feature = F.col("feature")
     n = F.col("n")
     aggs = [
@@ -145,8 +171,9 @@ def profile_from_histograms(
         F.coalesce(F.sum(F.when(feature == in_first, n)), F.lit(0)).alias("in_packets"),
     ]
     for name in features:
-        aggs.append(F.sum(F.when(feature == name, n * F.log(n))).alias(f"_s_{name}"))
-        aggs.append(F.count(F.when(feature == name, F.lit(1))).alias(f"_d_{name}"))
+        code = FEATURE_CODES[name]
+        aggs.append(F.sum(F.when(feature == code, n * F.log(n))).alias(f"_s_{name}"))
+        aggs.append(F.count(F.when(feature == code, F.lit(1))).alias(f"_d_{name}"))
     folded = hist.groupBy(*by).agg(*aggs)
     cols = [
         *[F.col(c) for c in by],
@@ -258,7 +285,9 @@ __all__ = [
     "PROFILE_FEATURES",
     "direction_counts",
     "entropy_profile",
+    "feature_name",
     "feature_rows",
+    "named_histograms",
     "grouped_entropy",
     "host_value",
     "inbound_entropy",
