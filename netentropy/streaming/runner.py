@@ -6,6 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+# State store providers by short name. RocksDB keeps state off the JVM heap, which bounds
+# memory when floods of spoofed values open many (window, feature, value) keys.
+STATE_STORES = {
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "memory": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+}
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+
 
 def run_available(
     stream: DataFrame,
@@ -15,13 +23,18 @@ def run_available(
     foreach_batch: Callable | None = None,
     output_mode: str = "append",
     name: str | None = None,
+    state_store: str | None = None,
 ) -> None:
     """Processes everything available now, then stops; progress and state stay in
     ``checkpoint``, so a later call on the same checkpoint resumes without duplicates.
 
     Output goes to the file sink ``sink`` (exactly once) or to ``foreach_batch``, which must
-    be idempotent per batch id.
+    be idempotent per batch id. ``state_store`` (``rocksdb`` or ``memory``) picks the state
+    store for a new checkpoint; by default the session's setting is used. A checkpoint keeps
+    the provider it was started with.
     """
+    if state_store is not None:
+        stream.sparkSession.conf.set(STATE_STORE_CONF, STATE_STORES[state_store])
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
