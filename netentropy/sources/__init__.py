@@ -6,6 +6,7 @@ from netentropy.sources.logs import (
     parse_log_lines,
     quarantine_lines,
     read_log_files,
+    read_packet_log,
 )
 from netentropy.sources.sinks import JdbcStore, TableStore, derby_url
 from netentropy.sources.tables import read_table, stream_table
@@ -19,6 +20,7 @@ __all__ = [
     "parse_log_lines",
     "quarantine_lines",
     "read_log_files",
+    "read_packet_log",
     "read_table",
     "stream_table",
 ]

@@ -114,3 +114,12 @@ def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return df.select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
     )
+
+
+def read_packet_log(spark: SparkSession, paths: str | list[str], on_bad: str = "fail") -> DataFrame:
+    """Typed packets of tab-separated log files: ``file_name`` and the seven fields.
+
+    ``on_bad='fail'`` (the default) raises on the first bad line, ``'drop'`` leaves bad lines
+    out; :func:`quarantine_lines` over :func:`read_log_files` lists them instead.
+    """
+    return parse_log_lines(read_log_files(spark, paths), keep=["file_name"], on_bad=on_bad)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Independent SQL (DuckDB dialect) stating what many jobs return.
 
 Each file computes one job's result over views named after the stored tables (``packets``,
 ``captures``, ``monitored_hosts``, ``packet_lines``, ``volume_reports``). The tests run them
@@ -16,7 +16,7 @@ def load(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of all reference SQL files."""
+    """Names of all SQL files."""
     return sorted(
         p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
     )

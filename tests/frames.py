@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference rows, tolerant to float noise and row order."""
+"""Comparison of Spark results with expected rows, tolerant to float noise and row order."""
 
 from __future__ import annotations
 
@@ -64,4 +64,4 @@ def assert_same(df, con, sql, digits=6):
     want = duck_rows(con, sql, cols, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference: spark {g} vs reference {w}"
+        assert g == w, f"first difference: spark {g} vs expected {w}"

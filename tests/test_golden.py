@@ -61,3 +61,25 @@ def test_reports_shapes(packets):
     assert entropy["10:00:04"]["entropy_srcip"] == pytest.approx(1.386294, abs=TOL)
     text = detect(packets, golden.HOST).reports(as_strings=True)["entropyTime"]
     assert all(t == "string" for _, t in text.dtypes)
+
+
+def test_text_log_round_trip(spark):
+    import os
+    import tempfile
+
+    from netentropy.sources.logs import read_log_files, read_packet_log, quarantine_lines
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "capture.tsv")
+    with open(path, "w") as fh:
+        fh.write(golden.LOG.replace("|", "\t") + "\n")
+    packets = read_packet_log(spark, path)
+    got = {r["bucket"]: r for r in closed_profile(packets, golden.HOST).collect()}
+    assert got["10:00:04"]["in_src_ip"] == pytest.approx(1.386294, abs=TOL)
+    assert got["10:00:00"]["bytes"] == 2160
+    with open(path, "a") as fh:
+        fh.write("not\ta\tpacket\n")  # a made-up bad line
+    with pytest.raises(ValueError):
+        read_packet_log(spark, path).count()
+    assert read_packet_log(spark, path, on_bad="drop").count() == 24
+    assert quarantine_lines(read_log_files(spark, path), ["file_name"]).count() == 1
