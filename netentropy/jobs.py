@@ -4,8 +4,9 @@ Each job takes a session and the folder holding ``packets.parquet`` and the othe
 one step of the detection (or the whole of it) over the whole tables and returns a DataFrame.
 ``host`` is the monitored address; for jobs over every monitored host it comes from
 ``monitored_hosts`` through each packet's capture. Jobs that write (reports, quarantine,
-archives, merges) put their output below the session's ``spark.checkpoint.dir`` unless the
-caller names a store.
+archives, merges) put their output in a new folder below the session's
+``spark.checkpoint.dir`` unless the caller names a store; pass the same store to later runs to
+append to it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netentropy.functions.labels import bucket_start
 from netentropy.functions.text import size_class
 from netentropy.operators import hosts as H
 from netentropy.operators import packets as P
@@ -24,7 +26,7 @@ from netentropy.plans import detect as D
 from netentropy.plans import reports as RP
 from netentropy.plans.archive import archive_lines, quarantine_to
 from netentropy.plans.upsert import dedup_volume_reports
-from netentropy.session import scratch_path, stable_path
+from netentropy.session import scratch_path
 from netentropy.sources.logs import parse_log_lines
 from netentropy.sources.sinks import JdbcStore, TableStore, derby_url
 from netentropy.sources.tables import read_table
@@ -59,7 +61,8 @@ def direction_split(spark, folder, host=PRIMARY_HOST):
 
 def size_classes(spark, folder, width=100):
     """Each packet's 100-byte size class."""
-    return _packets(spark, folder).select("packet_id", "bytes", size_class("bytes", width).alias("size_class"))
+    df = _packets(spark, folder)
+    return df.select("packet_id", "bytes", size_class("bytes", width).alias("size_class"))
 
 
 def packets_trimmed(spark, folder):
@@ -98,8 +101,6 @@ def traffic_volume(spark, folder):
 
 def traffic_volume_by_minute(spark, folder):
     """Bytes and packets per UTC minute of event time."""
-    from netentropy.functions.labels import bucket_start
-
     df = _packets(spark, folder).withColumn("minute", bucket_start("ts", 60))
     return PR.traffic_volume(df, ["minute"])
 
@@ -141,10 +142,12 @@ def grouped_entropy(spark, folder):
 
 
 def outbound_entropy(spark, folder, host=PRIMARY_HOST):
+    """Outbound packets and the four outbound entropies per bucket (0 without outbound)."""
     return PR.outbound_entropy(_packets(spark, folder, spread=True), host)
 
 
 def inbound_entropy(spark, folder, host=PRIMARY_HOST):
+    """Inbound packets and the four inbound entropies per bucket (0 without inbound)."""
     return PR.inbound_entropy(_packets(spark, folder, spread=True), host)
 
 
@@ -166,19 +169,20 @@ def entropy_profile_by_minute(spark, folder, host=PRIMARY_HOST):
 
 def entropy_profile_per_capture(spark, folder):
     """The profile of every capture against its own monitored host."""
-    return PR.entropy_profile(_host_packets(spark, folder), F.col("host_address"), ["capture_id", "bucket"])
+    df = _host_packets(spark, folder)
+    return PR.entropy_profile(df, F.col("host_address"), ["capture_id", "bucket"])
 
 
 def entropy_profile_per_host(spark, folder):
     """The profile of every monitored host over all of its captures."""
-    return PR.entropy_profile(_host_packets(spark, folder), F.col("host_address"), ["host_id", "bucket"])
+    df = _host_packets(spark, folder)
+    return PR.entropy_profile(df, F.col("host_address"), ["host_id", "bucket"])
 
 
 def entropy_profile_by_runs(spark, folder):
     """The profile with buckets as runs of one label per capture in arrival order."""
     df = R.assign_runs(_host_packets(spark, folder, spread=False), ["capture_id"])
-    prof = PR.entropy_profile(df, F.col("host_address"), ["capture_id", "run_start", "bucket"])
-    return prof
+    return PR.entropy_profile(df, F.col("host_address"), ["capture_id", "run_start", "bucket"])
 
 
 def inbound_entropy_report_per_host(spark, folder):
@@ -231,7 +235,8 @@ def score_ranking(spark, folder, host=PRIMARY_HOST):
 
 def top_anomalies(spark, folder, host=PRIMARY_HOST, k=5):
     """The k highest-scoring closed buckets."""
-    return _detection(spark, folder, host, k).top.select("rank", "bucket", "pca_d1", "pca_d2", "score")
+    top = _detection(spark, folder, host, k).top
+    return top.select("rank", "bucket", "pca_d1", "pca_d2", "score")
 
 
 def pca_fit_per_host(spark, folder):
@@ -284,23 +289,25 @@ def _run_detection(spark, packets, host, store, label="bucket", k=5):
 
 def detect_anomalies(spark, folder, host=PRIMARY_HOST, store=None, k=5):
     """The whole job: profile, drop the open bucket, PCA, top k, append the four reports."""
-    store = store or TableStore(stable_path(spark, "reports"))
+    store = store or TableStore(scratch_path(spark, "reports"))
     return _run_detection(spark, _packets(spark, folder, spread=True), host, store, k=k)
 
 
 def detect_anomalies_by_minute(spark, folder, host=PRIMARY_HOST, store=None, k=5):
     """The whole job over one-minute event-time buckets."""
-    store = store or TableStore(stable_path(spark, "reports_by_minute"))
+    store = store or TableStore(scratch_path(spark, "reports-by-minute"))
     df = P.with_time_bucket(_packets(spark, folder, spread=True), 60)
     return _run_detection(spark, df, host, store, k=k)
 
 
-def detect_anomalies_from_lines(spark, folder, host=PRIMARY_HOST, store=None, quarantine=None, k=5):
+def detect_anomalies_from_lines(
+    spark, folder, host=PRIMARY_HOST, store=None, quarantine=None, k=5
+):
     """The whole job from raw log lines: parse, quarantine bad lines, detect, append reports."""
     lines = read_table(spark, folder, "packet_lines", spread=True)
     quarantine_to(lines, quarantine or TableStore(scratch_path(spark, "quarantine")))
     packets = parse_log_lines(lines, keep=LINE_KEYS)
-    store = store or TableStore(stable_path(spark, "reports_from_lines"))
+    store = store or TableStore(scratch_path(spark, "reports-from-lines"))
     return _run_detection(spark, packets, host, store, k=k)
 
 
@@ -324,11 +331,11 @@ def detect_anomalies_per_capture(spark, folder, k=5):
 def jdbc_append(spark, folder, url=None, properties=None, host=PRIMARY_HOST):
     """Runs the detection and appends its four tables to a database over JDBC.
 
-    Without a ``url`` the tables go to an embedded Derby database (inside the Spark JVM, no
-    server) below the checkpoint folder. Returns ``table_name, rows_written``.
+    Without a ``url`` the tables go to a new embedded Derby database (inside the Spark JVM,
+    no server) below the checkpoint folder. Returns ``table_name, rows_written``.
     """
     if url is None:
-        url = derby_url(stable_path(spark, "reports_db"))
+        url = derby_url(scratch_path(spark, "reports-db"))
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     store = JdbcStore(url, properties or {})
     result = D.detect(_packets(spark, folder, spread=True), host)
@@ -355,7 +362,8 @@ def raw_packet_archive(spark, folder, store=None, quarantine=None):
     """Appends every good log line, trimmed and as text, to the ``rawData`` archive."""
     lines = read_table(spark, folder, "packet_lines")
     store = store or TableStore(scratch_path(spark, "archive"))
-    return archive_lines(spark, lines, store, quarantine or TableStore(scratch_path(spark, "quarantine")))
+    quarantine = quarantine or TableStore(scratch_path(spark, "quarantine"))
+    return archive_lines(spark, lines, store, quarantine)
 
 
 def entropy_profile_from_lines(spark, folder, host=PRIMARY_HOST, quarantine=None):

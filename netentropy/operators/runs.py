@@ -62,7 +62,10 @@ def time_runs(
     seq: str = "seq",
     label: str = "bucket",
 ) -> DataFrame:
-    """Runs with their row count, repeats included: ``*group, run_start, run_end, label, packets``."""
+    """Runs with their row count, repeats included.
+
+    Columns: ``*group, run_start, run_end, label, packets``.
+    """
     group = list(group if group is not None else ["capture_id"])
     per_seq = df.groupBy(*group, seq, label).agg(F.count(F.lit(1)).alias("_n"))
     tagged = assign_runs(per_seq, group, seq, label)

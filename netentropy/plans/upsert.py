@@ -40,7 +40,9 @@ def merge_volume_reports(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
     return new_text.unionByName(kept)
 
 
-def upsert_volume_table(spark, table_path: str, new_rows: DataFrame, fmt: str = "parquet") -> DataFrame:
+def upsert_volume_table(
+    spark, table_path: str, new_rows: DataFrame, fmt: str = "parquet"
+) -> DataFrame:
     """Merges ``new_rows`` into the volume table stored at ``table_path`` and writes it back.
 
     The merge is materialised in the checkpoint folder first, so the write does not read the

@@ -71,7 +71,9 @@ def stream_direction_counts(spark, folder, host=PRIMARY_HOST, delay=DELAY, root=
 
 def stream_profile_per_host(spark, folder, delay=DELAY, root=None):
     """The windowed profile of every monitored host; hosts come from the static captures."""
-    dims = H.capture_hosts(read_table(spark, folder, "captures"), read_table(spark, folder, "monitored_hosts"))
+    dims = H.capture_hosts(
+        read_table(spark, folder, "captures"), read_table(spark, folder, "monitored_hosts")
+    )
     packets = H.join_dimension(_packets_stream(spark, folder), dims, on=["capture_id"])
     q = stream_profile(packets, F.col("host_address"), 1, delay, by=["host_id"])
     return _run_twice(spark, q, _root(spark, "stream-profile-hosts", root))
@@ -132,7 +134,9 @@ def volume_upsert_batches(table_path: str, fmt: str = "parquet"):
     return merge
 
 
-def stream_volume_upsert_into(spark, packets: DataFrame, table_path: str, checkpoint: str, delay=DELAY):
+def stream_volume_upsert_into(
+    spark, packets: DataFrame, table_path: str, checkpoint: str, delay=DELAY
+):
     """Upserts every closed window's volume row into the volume table, keyed by label."""
     q = stream_volume(packets, 1, delay).select(
         F.col("bucket").alias("bytes_time"),
