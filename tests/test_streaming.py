@@ -95,3 +95,46 @@ def test_log_stream_restart_keeps_every_line_once(spark, sf001):
     assert bad.count() == quarantine_lines(lines, keys).count()
     assert good.count() + bad.count() == lines.count()
     assert good.select("line_id").distinct().count() == good.count()
+
+
+def test_zero_delay_drops_packets_behind_the_watermark(spark, sf001):
+    packets = read_table(spark, sf001, "packets")
+    cut = packets.agg(F.expr("percentile_approx(unix_micros(ts), 0.5)")).collect()[0][0]
+    early = packets.filter(F.unix_micros("ts") <= cut)
+    late = packets.filter(F.unix_micros("ts") > cut)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    publish(late, folder, "packets", 0)
+    query = stream_profile(stream_table(spark, folder, "packets"), HOST, 1, "0 seconds")
+    run_available(query, f"{out}/cp", f"{out}/sink")
+    publish(early, folder, "packets", 1)  # arrives after later windows have closed
+    run_available(query, f"{out}/cp", f"{out}/sink")
+    got = spark.read.parquet(f"{out}/sink")
+    early_buckets = {r[0] for r in early.select("bucket").distinct().collect()}
+    emitted = {r[0] for r in got.select("bucket").collect()}
+    assert emitted and not (emitted & early_buckets)
+    assert got.count() == got.select("bucket").distinct().count()
+
+
+def test_streaming_detection_refreshes_and_replays_nothing(spark, sf001):
+    from netentropy.plans.detect import detect_profile
+    from netentropy.session import reliable_checkpoint
+    from netentropy.streaming.jobs import detection_batches
+
+    folder, pieces = staged(spark, sf001, "packets", 2, "ts_seconds")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    publish(pieces[0], folder, "packets", 0)
+    query = stream_profile(stream_table(spark, folder, "packets"), HOST, 1, "10 minutes")
+    run_available(query, f"{root}/_checkpoint", foreach_batch=detection_batches(root))
+    publish(pieces[1], folder, "packets", 1)
+    run_available(query, f"{root}/_checkpoint", foreach_batch=detection_batches(root))
+    stored = spark.read.parquet(f"{root}/profile").drop("batch")
+    count = stored.count()
+    run_available(query, f"{root}/_checkpoint", foreach_batch=detection_batches(root))
+    assert spark.read.parquet(f"{root}/profile").count() == count
+    assert stored.select("bucket").distinct().count() == count
+    latest = spark.read.parquet(f"{root}/topx")
+    last_batch = latest.agg(F.max("batch")).collect()[0][0]
+    refreshed = {r["packet_time"] for r in latest.filter(F.col("batch") == last_batch).collect()}
+    want = detect_profile(reliable_checkpoint(stored)).top.collect()
+    assert refreshed == {r["bucket"] for r in want}
