@@ -88,14 +88,13 @@ def detect(
 ) -> Detection:
     """Runs the detection for one host over all of ``packets``.
 
-    Raises :class:`PcaError` below two closed buckets or without variance.
+    The profile is computed once and written below the checkpoint folder; the open bucket is
+    then dropped from that small table. Raises :class:`PcaError` below two closed buckets or
+    without variance.
     """
-    profile = (
-        closed_profile(packets, host, label)
-        if drop_last
-        else entropy_profile(packets, host, by=[label])
-    )
-    return detect_profile(reliable_checkpoint(profile), k, label, features)
+    profile = reliable_checkpoint(entropy_profile(packets, host, by=[label]))
+    closed = drop_greatest(profile, label) if drop_last else profile
+    return detect_profile(closed, k, label, features)
 
 
 def detect_profile(
@@ -136,7 +135,8 @@ def detect_by(
     """
     features = PCA_FEATURES if features is None else list(features)
     extra = list(extra_keys or [])
-    closed = reliable_checkpoint(closed_profile(packets, host, label, by, extra))
+    profile = reliable_checkpoint(entropy_profile(packets, host, by=[*by, label, *extra]))
+    closed = drop_greatest(profile, label, by)
     comps = fit_components_by(closed, by, features, min_rows=min_buckets)
     scored = with_score(project_by(closed, comps, by, features))
     top = top_anomalies(
