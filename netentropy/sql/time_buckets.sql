@@ -1,4 +1,4 @@
--- Packets and first/last event time per label.
-SELECT bucket, count(*) AS packets, min(ts) AS first_ts, max(ts) AS last_ts
+-- Packets and first/last event time per label (times as UTC wall-clock timestamps).
+SELECT bucket, count(*) AS packets, timezone('UTC', min(ts)) AS first_ts, timezone('UTC', max(ts)) AS last_ts
 FROM packets
 GROUP BY bucket

@@ -27,3 +27,29 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, sf001):
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(capture_id), EqualTo(capture_id,5000000003)]" in plan
     assert "tcp_flag" not in plan and "packet_id" not in plan
+
+
+BATCH_JOBS = [
+    "direction_split", "size_classes", "packets_trimmed", "time_buckets", "closed_buckets",
+    "time_runs", "traffic_volume", "traffic_volume_by_minute", "traffic_volume_per_host",
+    "direction_counts", "direction_counts_per_host", "size_class_histogram", "value_histograms",
+    "grouped_entropy", "outbound_entropy", "inbound_entropy", "entropy_profile",
+    "entropy_profile_closed", "entropy_profile_by_minute", "entropy_profile_per_capture",
+    "entropy_profile_per_host", "entropy_profile_by_runs", "inbound_entropy_report_per_host",
+    "feature_matrix", "pca_project", "anomaly_scores", "score_ranking", "top_anomalies",
+    "pca_fit_per_host", "report_top", "report_pca", "report_volume", "report_entropy",
+    "report_strings", "detect_anomalies_per_host", "detect_anomalies_per_capture",
+    "packet_log_scan", "approx_entropy_profile", "report_volume_dedup",
+]
+
+
+def test_no_job_uses_cross_joins_or_row_python(spark, sf001):
+    from netentropy import jobs
+
+    folder = sf001.replace("sf0.01", "sf0.001")
+    for name in BATCH_JOBS:
+        plan = plan_text(getattr(jobs, name)(spark, folder))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in plan, (name, bad)
+        if "MapInPandas" in plan:
+            assert name in {"pca_fit_per_host", "detect_anomalies_per_host", "detect_anomalies_per_capture"}, name
