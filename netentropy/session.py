@@ -38,11 +38,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def stable_path(spark: SparkSession, name: str) -> str:
-    """A fixed path below the checkpoint root, shared by reruns (for append-only stores)."""
-    return f"{checkpoint_root(spark)}/{name}"
-
-
 def local_session(
     app_name: str = "netentropy",
     cores: int = 8,
