@@ -43,12 +43,11 @@ BATCH_JOBS = [
 ]
 
 
-def test_no_job_uses_cross_joins_or_row_python(spark, sf001):
+def test_no_job_uses_cross_joins_or_row_python(spark, sf0001):
     from netentropy import jobs
 
-    folder = sf001.replace("sf0.01", "sf0.001")
     for name in BATCH_JOBS:
-        plan = plan_text(getattr(jobs, name)(spark, folder))
+        plan = plan_text(getattr(jobs, name)(spark, sf0001))
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan, (name, bad)
         if "MapInPandas" in plan:
