@@ -45,50 +45,76 @@ def _packets_stream(spark, folder):
     return stream_table(spark, folder, "packets")
 
 
+def profile_stream(packets: DataFrame, host=PRIMARY_HOST, seconds: int = 1, delay=DELAY):
+    """The windowed profile of a packet stream."""
+    return stream_profile(packets, host, seconds, delay)
+
+
+def volume_stream(packets: DataFrame, delay=DELAY):
+    """Bytes and packets of every closed one-second window of a packet stream."""
+    return stream_volume(packets, 1, delay)
+
+
+def direction_stream(packets: DataFrame, host=PRIMARY_HOST, delay=DELAY):
+    """Outbound and inbound packets of every closed one-second window of a packet stream."""
+    return _direction_counts(packets, host, 1, delay)
+
+
+def host_profile_stream(spark, folder, packets: DataFrame, delay=DELAY):
+    """The windowed profile of every monitored host; hosts come from the static captures
+    and hosts tables in ``folder``, joined after a size check."""
+    dims = H.capture_hosts(
+        read_table(spark, folder, "captures"), read_table(spark, folder, "monitored_hosts")
+    )
+    hosted = H.join_dimension(packets, dims, on=["capture_id"])
+    return stream_profile(hosted, F.col("host_address"), 1, delay, by=["host_id"])
+
+
+def entropy_report_stream(packets: DataFrame, host=PRIMARY_HOST, delay=DELAY):
+    """The entropyTime row of every closed one-second window of a packet stream."""
+    feats = ["in_src_ip", "in_src_port", "in_dst_port"]
+    prof = stream_profile(packets, host, 1, delay, features=feats)
+    return prof.select(
+        F.col("bucket").alias("entropy_time"),
+        F.col("in_src_ip").alias("entropy_srcip"),
+        F.col("in_src_port").alias("entropy_srcport"),
+        F.col("in_dst_port").alias("entropy_dstport"),
+    )
+
+
 def stream_entropy_profile(spark, folder, host=PRIMARY_HOST, delay=DELAY, root=None):
     """Volume and eight entropies of every one-second window, emitted once it closes."""
-    q = stream_profile(_packets_stream(spark, folder), host, 1, delay)
+    q = profile_stream(_packets_stream(spark, folder), host, 1, delay)
     return _run_twice(spark, q, _root(spark, "stream-profile", root))
 
 
 def stream_entropy_by_minute(spark, folder, host=PRIMARY_HOST, delay=DELAY, root=None):
     """The profile of every one-minute window, emitted once it closes."""
-    q = stream_profile(_packets_stream(spark, folder), host, 60, delay)
+    q = profile_stream(_packets_stream(spark, folder), host, 60, delay)
     return _run_twice(spark, q, _root(spark, "stream-profile-minute", root))
 
 
 def stream_traffic_volume(spark, folder, delay=DELAY, root=None):
     """Bytes and packets of every one-second window, emitted once it closes."""
-    q = stream_volume(_packets_stream(spark, folder), 1, delay)
+    q = volume_stream(_packets_stream(spark, folder), delay)
     return _run_twice(spark, q, _root(spark, "stream-volume", root))
 
 
 def stream_direction_counts(spark, folder, host=PRIMARY_HOST, delay=DELAY, root=None):
     """Outbound and inbound packets of every one-second window, emitted once it closes."""
-    q = _direction_counts(_packets_stream(spark, folder), host, 1, delay)
+    q = direction_stream(_packets_stream(spark, folder), host, delay)
     return _run_twice(spark, q, _root(spark, "stream-directions", root))
 
 
 def stream_profile_per_host(spark, folder, delay=DELAY, root=None):
     """The windowed profile of every monitored host; hosts come from the static captures."""
-    dims = H.capture_hosts(
-        read_table(spark, folder, "captures"), read_table(spark, folder, "monitored_hosts")
-    )
-    packets = H.join_dimension(_packets_stream(spark, folder), dims, on=["capture_id"])
-    q = stream_profile(packets, F.col("host_address"), 1, delay, by=["host_id"])
+    q = host_profile_stream(spark, folder, _packets_stream(spark, folder), delay)
     return _run_twice(spark, q, _root(spark, "stream-profile-hosts", root))
 
 
 def stream_entropy_report_sink(spark, folder, host=PRIMARY_HOST, delay=DELAY, root=None):
     """Appends the entropyTime row of every closed window to a sink table."""
-    feats = ["in_src_ip", "in_src_port", "in_dst_port"]
-    prof = stream_profile(_packets_stream(spark, folder), host, 1, delay, features=feats)
-    q = prof.select(
-        F.col("bucket").alias("entropy_time"),
-        F.col("in_src_ip").alias("entropy_srcip"),
-        F.col("in_src_port").alias("entropy_srcport"),
-        F.col("in_dst_port").alias("entropy_dstport"),
-    )
+    q = entropy_report_stream(_packets_stream(spark, folder), host, delay)
     return _run_twice(spark, q, _root(spark, "stream-entropy-report", root), "entropyTime")
 
 
@@ -182,6 +208,11 @@ def stream_detect_anomalies(spark, folder, host=PRIMARY_HOST, delay=DELAY, root=
 
 __all__ = [
     "REPORT_TABLES",
+    "direction_stream",
+    "entropy_report_stream",
+    "host_profile_stream",
+    "profile_stream",
+    "volume_stream",
     "PROFILE_FEATURES",
     "detection_batches",
     "stream_detect_anomalies",
