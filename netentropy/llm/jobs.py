@@ -11,6 +11,8 @@ from netentropy.llm.language import identify_language, language_samples
 from netentropy.llm.mixing import mix_sources
 from netentropy.llm.near_duplicates import near_duplicates
 from netentropy.llm.quality import GradeModel, grade_texts, train_grades
+from netentropy.llm.suffix_arrays import remove_repeats
+from netentropy.llm.suffix_trees import keep_first_passages
 from netentropy.sources.tables import read_table
 
 
@@ -66,3 +68,18 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     )
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("int"))
     return top_inner_products(whole.select("vec_id", steps.alias("values")), F.col("vec_id") % 100 == 0, k=10)
+
+
+def _digest(kept: DataFrame) -> DataFrame:
+    """What is kept as a SHA-256 digest."""
+    return kept.withColumn("kept_sha256", F.sha2(F.col("kept").cast("binary"), 256)).drop("kept")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without strings of 200 bytes that stand anywhere else."""
+    return _digest(remove_repeats(read_table(spark, folder, "documents"), length=200))
+
+
+def documents_with_first_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without passages of 20 words that stand earlier."""
+    return _digest(keep_first_passages(read_table(spark, folder, "documents"), length=20))
