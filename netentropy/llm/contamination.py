@@ -124,36 +124,37 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int,
     return int(cost[last]), max(int(start[last]), 0), min(end, len(text))
 
 
-def _find(ids: list[int], texts: list[str], edit_share: float):
-    index: list[Items] = []
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not index:
-            index.append(Items(ids, texts, edit_share))
-        items = index[0]
-        for batch in batches:
-            rows = []
-            docs = batch.column(0)
-            for first, data, bounds in pieces(batch.column(1)):
-                plain = _PLAIN[data]
-                best: dict[tuple[int, int], tuple[int, int, int]] = {}
-                for t, i, low, high in items.regions(plain, bounds):
-                    if best.get((t, i), (1,))[0] == 0:
-                        continue
-                    text, item = plain[bounds[t] : bounds[t + 1]], items.bytes[i]
-                    at = text.tobytes().find(item.tobytes())
-                    found = (0, at, at + len(item)) if at >= 0 else align(item, text, low, high)
-                    if found[0] <= items.edits[i]:
-                        best[t, i] = min(best.get((t, i), found), found)
-                rows += [(docs[first + t].as_py(), int(items.ids[i]), *found) for (t, i), found in best.items()]
-            if rows:
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                    ["doc_id", "item_id", "edits", "start_byte", "end_byte"],
-                )
-
-    return find
+def matches(items: Items, column: pa.Array) -> list[tuple[int, int, int, int, int]]:
+    """``(row, item_id, edits, first byte, end byte)`` for every item found in a column of texts."""
+    rows = []
+    for first, data, bounds in pieces(column):
+        plain = _PLAIN[data]
+        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        for t, i, low, high in items.regions(plain, bounds):
+            if best.get((t, i), (1,))[0] == 0:
+                continue
+            text, item = plain[bounds[t] : bounds[t + 1]], items.bytes[i]
+            at = text.tobytes().find(item.tobytes())
+            found = (0, at, at + len(item)) if at >= 0 else align(item, text, low, high)
+            if found[0] <= items.edits[i]:
+                best[t, i] = min(best.get((t, i), found), found)
+        rows += [(first + t, int(items.ids[i]), *found) for (t, i), found in best.items()]
+    return rows
+
+
+def benchmark_items(benchmark: DataFrame, edit_share: float = 0.1, least_bytes: int = 40) -> Items:
+    """The items to look for, after a check that all of them fit ``MAX_BENCHMARK_BYTES``.
+
+    Items that are null or shorter than ``least_bytes`` are left out, as chance would find them.
+    """
+    items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).filter(
+        F.col("item_id").isNotNull() & (F.octet_length("text") >= least_bytes)
+    )
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if total > MAX_BENCHMARK_BYTES:
+        raise ValueError(f"the benchmark has {total} bytes; split it into parts of at most {MAX_BENCHMARK_BYTES}")
+    rows = items.collect()
+    return Items([r[0] for r in rows], [r[1] for r in rows], edit_share)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1, least_bytes: int = 40) -> DataFrame:
@@ -161,21 +162,36 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1,
 
     An item counts when some stretch of the document equals it after at most ``edit_share`` of
     its bytes are inserted, dropped or changed; case (A-Z) and the kind of space don't matter.
-    The stretch with the fewest edits is returned, the first one of equals. Items that are null
-    or shorter than ``least_bytes`` are left out, as chance would find them; equal items are
-    each reported. Null and empty documents have no matches. Other columns are ignored.
+    The stretch with the fewest edits is returned, the first one of equals. Equal items are each
+    reported. Null and empty documents have no matches. Other columns are ignored.
 
-    The benchmark goes to every task, after a check that it is below ``MAX_BENCHMARK_BYTES``;
-    documents are read once and never shuffled.
+    The benchmark goes to every task; documents are read once and never shuffled.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).filter(
-        F.octet_length("text") >= least_bytes
-    )
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if total > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {total} bytes; split it into parts of at most {MAX_BENCHMARK_BYTES}")
-    rows = items.collect()
-    find = _find([r[0] for r in rows], [r[1] for r in rows], edit_share)
+    items = docs.sparkSession.sparkContext.broadcast(benchmark_items(benchmark, edit_share, least_bytes))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if rows := matches(items.value, batch.column(1)):
+                row, *found = (pa.array(c) for c in zip(*rows))
+                found[1] = found[1].cast(pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(row), *found], ["doc_id", "item_id", "edits", "start_byte", "end_byte"]
+                )
+
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
         find, "doc_id bigint, item_id bigint, edits int, start_byte bigint, end_byte bigint"
     )
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
+    """The rows of ``docs`` in which ``contaminated`` finds no item, with all their columns."""
+    items = docs.sparkSession.sparkContext.broadcast(benchmark_items(benchmark, edit_share))
+    text = docs.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = np.ones(len(batch), bool)
+            keep[[row for row, *_ in matches(items.value, batch.column(text))]] = False
+            yield batch.filter(pa.array(keep))
+
+    return docs.mapInArrow(clean, docs.schema)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netentropy.llm.contamination import contaminated
+from netentropy.llm.context_mixing import score_texts
 from netentropy.llm.inner_product import top_inner_products
 from netentropy.llm.language import identify_language, language_samples
 from netentropy.llm.mixing import mix_sources
@@ -83,3 +84,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_first_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without passages of 20 words that stand earlier."""
     return _digest(keep_first_passages(read_table(spark, folder, "documents"), length=20))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a model of nine tenths of them; the rest is held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = fold(10) == 0
+    return score_texts(docs, docs.filter(~held_out)).withColumn("held_out", held_out)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netentropy.llm.graph import connected_components
-from netentropy.llm.tokens import mix, pieces, shingles, words
+from netentropy.llm.tokens import identified, mix, pieces, shingles, words
 from netentropy.session import reliable_checkpoint
 
 #: Coordinates in a band.
@@ -164,7 +164,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     signature. What bands bring together becomes a family; a family too large for one task is
     compared in pairs of blocks, which keeps memory bounded and all links found.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = identified(docs)
     signed = reliable_checkpoint(texts.mapInArrow(
         _signatures(shingle_words, bands_for(percent)),
         "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>",

@@ -147,3 +147,15 @@ def grade_texts(docs: DataFrame, model: GradeModel, least_grade: int, least_chan
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
         grade, "doc_id bigint, expected_grade double, tail_chance double, selected boolean"
     )
+
+
+def select_texts(docs: DataFrame, model: GradeModel, least_grade: int, least_chance: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that ``grade_texts`` selects, with all their columns."""
+    shared, text = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tail = (shared.value.above(f)[least_grade - 1] for f in _texts(batch.column(text)))
+            yield batch.filter(pa.array([bool(x >= least_chance) for x in tail], pa.bool_()))
+
+    return docs.mapInArrow(select, docs.schema)

@@ -178,6 +178,6 @@ def covered(spans: list | None, window: int, size: int) -> np.ndarray:
     """For each of ``size`` items, whether a window of the spans covers it."""
     edge = np.zeros(size + 1, np.int32)
     for span in spans or ():
-        edge[span["first"]] += 1
-        edge[span["first"] + span["n"] - 1 + window] -= 1
+        edge[min(span["first"], size)] += 1
+        edge[min(span["first"] + span["n"] - 1 + window, size)] -= 1
     return np.cumsum(edge[:-1]) > 0

@@ -15,10 +15,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from netentropy.llm.repeats import FOUND, anchors, covered, found_batch, ranges, repeated_windows, run_hashes, stretches
-from netentropy.llm.tokens import pieces, text_bytes
+from netentropy.llm.tokens import identified, pieces, text_bytes
 
 _VALUES = np.random.default_rng(21).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -122,7 +121,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         data = text.encode()
         return [data[a:b] for a, b in zip(first.tolist(), (first + n - 1 + length).tolist())]
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = identified(docs)
     found = stretches(texts, find, cut).mapInArrow(_scan(length), FOUND)
     return texts.hint("merge").join(repeated_windows(found, keep_first=False), "doc_id", "left").mapInArrow(
         _finish(length), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"

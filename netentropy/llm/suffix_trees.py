@@ -13,10 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from netentropy.llm.repeats import FOUND, anchors, covered, found_batch, ranges, repeated_windows, run_hashes, stretches
-from netentropy.llm.tokens import mix, pieces, words
+from netentropy.llm.tokens import identified, mix, pieces, words
 
 
 def deep_nodes(hashes: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +108,7 @@ def keep_first_passages(docs: DataFrame, length: int = 20) -> DataFrame:
         starts = np.append(starts, len(data))
         return [data[a:b] for a, b in zip(starts[first].tolist(), starts[first + n - 1 + length].tolist())]
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = identified(docs)
     found = stretches(texts, find, cut).mapInArrow(_scan(length), FOUND)
     return texts.hint("merge").join(repeated_windows(found, keep_first=True), "doc_id", "left").mapInArrow(
         _finish(length), "doc_id bigint, n_words bigint, n_removed bigint, kept string"

@@ -12,6 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PIECE_BYTES = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -26,6 +28,13 @@ _LOWER_VALUES = _VALUES.copy()
 _LOWER_VALUES[65:91] = _VALUES[97:123]
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` of all rows that have an id; no result could name the others."""
+    return docs.filter("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")
+    )
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective 64-bit scramble, so that close inputs give unrelated outputs."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
