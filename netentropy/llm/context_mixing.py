@@ -136,9 +136,18 @@ class MixingModel:
 def train_mixing(texts: DataFrame) -> MixingModel:
     """Counts all ``texts`` (one column) into the predictors' tables, which have a fixed size."""
     cells = texts.mapInArrow(_count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(len(ORDERS) << SLOT_BITS + 8, np.int64)
-    counts[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
-    return MixingModel(np.stack([log_odds(c.reshape(-1, 256)).ravel() for c in counts.reshape(len(ORDERS), -1)]))
+    cell, n = (cells.column(c).to_numpy() for c in ("cell", "n"))
+    order = np.argsort(cell)
+    cell, n = cell[order], n[order]
+    # One slice of the tables at a time, so that the driver never holds all counts at once.
+    slots = 1 << 12
+    tables = np.zeros((len(ORDERS), 1 << SLOT_BITS + 8), np.int16)
+    for first in range(0, tables.size, slots * 256):
+        low, high = np.searchsorted(cell, [first, first + slots * 256])
+        counts = np.zeros(slots * 256, np.int64)
+        counts[cell[low:high] - first] = n[low:high]
+        tables.reshape(-1)[first : first + slots * 256] = log_odds(counts.reshape(-1, 256)).ravel()
+    return MixingModel(tables)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
