@@ -293,6 +293,14 @@ def detect_anomalies(spark, folder, host=PRIMARY_HOST, store=None, k=5):
     return _run_detection(spark, _packets(spark, folder, spread=True), host, store, k=k)
 
 
+def detect_anomalies_stored_text(spark, folder, host=PRIMARY_HOST, store=None, k=5):
+    """The whole job with its reports appended as text, returned as the store reads them back."""
+    store = store or TableStore(scratch_path(spark, "reports-text"))
+    result = D.detect(_packets(spark, folder, spread=True), host, k=k)
+    RP.write_reports(spark, result.reports(as_strings=True), store, rows=result.report_rows())
+    return RP.stored_values(spark, store)
+
+
 def detect_anomalies_by_minute(spark, folder, host=PRIMARY_HOST, store=None, k=5):
     """The whole job over one-minute event-time buckets."""
     store = store or TableStore(scratch_path(spark, "reports-by-minute"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from netentropy.session import reliable_checkpoint
+
 # Scores are compared after rounding, so float noise never decides an order.
 SCORE_DIGITS = 9
 
@@ -21,17 +23,18 @@ def global_rank(
     Rows are range-partitioned and sorted on the order; each partition's row count gives its
     offset (a table with one row per partition, so its broadcast size is bounded by the
     partition count), and a row's rank is its partition offset plus its position inside the
-    sorted partition. The order should be total (end with a unique column) for a
+    sorted partition. The partitioned rows are written once before they are counted, because a
+    range shuffle that runs again may put its bounds elsewhere. The order should be total (end with a unique column) for a
     deterministic result.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.select(
+    tagged = reliable_checkpoint(ranged.select(
         "*",
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
-    )
+    ))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     prior = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(prior), F.lit(0)).alias("_off"))

@@ -69,11 +69,14 @@ def closed_profile(
 ) -> DataFrame:
     """The per-bucket profile without each group's greatest (still open) label.
 
-    The open bucket's packets are removed before profiling: the greatest label comes from a
-    one-column pass over the packets, so the profile itself is computed once. Every other
-    bucket's values are unchanged, as each profile row depends only on its own packets.
+    Without groups, the open bucket's packets are removed before profiling: the greatest label
+    comes from a one-column pass over the packets. With groups, that would shuffle every packet
+    on its group, so the profile is written first and the open buckets are dropped from it.
     """
     by = list(by or [])
+    if by:
+        profile = entropy_profile(packets, host, by=[*by, label, *(extra_keys or [])])
+        return drop_greatest(reliable_checkpoint(profile), label, by)
     closed_packets = drop_greatest(packets, label, by)
     return entropy_profile(closed_packets, host, by=[*by, label, *(extra_keys or [])])
 

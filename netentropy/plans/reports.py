@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,3 +90,15 @@ def write_reports(
         count = (rows or {}).get(name)
         written.append((name, df.count() if count is None else count))
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
+
+
+def stored_values(spark, store) -> DataFrame:
+    """Every value of the four stored text tables: ``table_name, packet_time, column_name,
+    stored, value``, with ``value`` the number that the text reads as."""
+    parts = []
+    for name in REPORT_TABLES:
+        table = store.read(spark, name)
+        label, *values = table.columns
+        long = table.withColumnRenamed(label, "packet_time").unpivot("packet_time", values, "column_name", "stored")
+        parts.append(long.select(F.lit(name).alias("table_name"), "*", F.col("stored").cast("double").alias("value")))
+    return reduce(DataFrame.unionByName, parts)

@@ -66,18 +66,17 @@ def parse_log_lines(
 ) -> DataFrame:
     """Typed packet rows of the good lines, with the ``keep`` columns copied in front.
 
-    ``on_bad='drop'`` leaves bad lines out; ``on_bad='fail'`` raises when any line is bad
-    (this runs one extra job that stops at the first bad line).
+    ``on_bad='drop'`` leaves bad lines out; with ``on_bad='fail'`` the job that reads the rows
+    fails at the first bad line, so a clean log is read only once.
     """
     if on_bad not in ("drop", "fail"):
         raise ValueError("on_bad must be 'drop' or 'fail'")
     keep = list(keep or [])
     classified = classify_lines(lines, line_col)
     if on_bad == "fail":
-        bad = classified.filter(F.col("_status") != GOOD).limit(1).collect()
-        if bad:
-            row = bad[0]
-            raise ValueError(f"unparseable log line ({row['_status']}): {row[line_col]!r}")
+        problem = F.concat(F.lit("unparseable log line ("), "_status", F.lit("): "), F.col(line_col))
+        good = F.when(F.col("_status") == GOOD, F.lit(True)).otherwise(F.raise_error(problem).cast("boolean"))
+        classified = classified.filter(good)
     return _typed(classified, keep)
 
 

@@ -33,15 +33,15 @@ def stream_table(
     max_files_per_trigger: int | None = None,
     schema=None,
 ) -> DataFrame:
-    """Streaming read of table ``name``: files named ``<name>.parquet`` or
-    ``<name>-*.parquet`` in ``folder`` are picked up as they arrive.
+    """Streaming read of table ``name``: ``<name>.parquet`` or ``<name>-*.parquet`` in
+    ``folder``, each a file or a folder of part files, are picked up as they arrive.
 
     File streams need a fixed schema; by default it is taken from the files already there.
     """
-    pattern = f"{{{name}.parquet,{name}-*.parquet}}"
+    paths = f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
     if schema is None:
-        schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+        schema = spark.read.parquet(paths).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(paths)

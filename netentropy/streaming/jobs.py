@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netentropy.operators import hosts as H
+from netentropy.operators.pca import PcaError
 from netentropy.operators.profile import PROFILE_FEATURES
 from netentropy.plans.detect import detect_profile
 from netentropy.plans.reports import REPORT_TABLES
@@ -176,18 +177,22 @@ def stream_volume_upsert_into(
 
 def detection_batches(root: str, k: int = 5):
     """A ``foreachBatch`` function that stores each batch's closed windows and refreshes the
-    top buckets over every window stored so far. Each batch writes under its own id with
-    mode ``ignore``, so a replayed batch leaves the stores as they are."""
+    top buckets over every window stored so far. Each batch overwrites the folder of its own
+    id, so a replay after a failed write makes it whole and any other replay changes nothing.
+    Windows without variance have no components; the refresh then waits for later ones."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("ignore").parquet(f"{root}/profile/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/profile/batch={batch_id}")
         profile = spark.read.parquet(f"{root}/profile")
         if profile.limit(2).count() < 2:
             return
-        result = detect_profile(reliable_checkpoint(profile.drop("batch")), k)
+        try:
+            result = detect_profile(reliable_checkpoint(profile.drop("batch")), k)
+        except PcaError:
+            return
         for name, table in result.reports().items():
-            table.write.mode("ignore").parquet(f"{root}/{name}/batch={batch_id}")
+            table.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
 
     return refresh
 

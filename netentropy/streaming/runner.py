@@ -33,8 +33,10 @@ def run_available(
     store for a new checkpoint; by default the session's setting is used. A checkpoint keeps
     the provider it was started with.
     """
+    conf = stream.sparkSession.conf
+    previous = conf.get(STATE_STORE_CONF, None)
     if state_store is not None:
-        stream.sparkSession.conf.set(STATE_STORE_CONF, STATE_STORES[state_store])
+        conf.set(STATE_STORE_CONF, STATE_STORES[state_store])
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -42,11 +44,15 @@ def run_available(
     )
     if name:
         writer = writer.queryName(name)
-    if foreach_batch is not None:
-        query = writer.foreachBatch(foreach_batch).start()
-    else:
-        query = writer.format(fmt).start(sink)
-    query.awaitTermination()
+    try:
+        if foreach_batch is not None:
+            query = writer.foreachBatch(foreach_batch).start()
+        else:
+            query = writer.format(fmt).start(sink)
+        query.awaitTermination()
+    finally:
+        if state_store is not None:
+            conf.unset(STATE_STORE_CONF) if previous is None else conf.set(STATE_STORE_CONF, previous)
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")

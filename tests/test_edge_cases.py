@@ -107,9 +107,10 @@ def test_log_lines_split_into_good_and_bad(spark):
     assert bad == {0: "bad_size", 1: "short", 2: "short", 3: "bad_size", 4: "bad_size", 5: "bad_size"}
 
 
-def test_log_lines_fail_mode_raises(spark):
-    with pytest.raises(ValueError):
-        parse_log_lines(line_frame(spark), on_bad="fail")
+def test_log_lines_fail_mode_raises_when_read(spark):
+    packets = parse_log_lines(line_frame(spark), on_bad="fail")
+    with pytest.raises(Exception, match="unparseable log line"):
+        packets.count()
 
 
 def test_byte_totals_do_not_wrap(spark):

@@ -79,7 +79,7 @@ def test_text_log_round_trip(spark):
     assert got["10:00:00"]["bytes"] == 2160
     with open(path, "a") as fh:
         fh.write("not\ta\tpacket\n")  # a made-up bad line
-    with pytest.raises(ValueError):
+    with pytest.raises(Exception, match="unparseable log line"):
         read_packet_log(spark, path).count()
     assert read_packet_log(spark, path, on_bad="drop").count() == 24
     assert quarantine_lines(read_log_files(spark, path), ["file_name"]).count() == 1
