@@ -83,9 +83,16 @@ class Items:
         text = np.repeat(text, times)
         span = int(len(data) + self.sizes.max(initial=0)) + 2
         key = (text * len(self.ids) + item) * span + band
-        keys, counts = np.unique(np.concatenate([key[band > 0] - 1, key]), return_counts=True)
-        pair = keys // span
-        full = counts >= self.least[pair % len(self.ids)]
+        # Each hit is in its own band and, as bands overlap, in the one before.
+        inner = band > 0
+        keys, offsets = (np.concatenate(x) for x in ((key[inner] - 1, key), (self.offset[which][inner], self.offset[which])))
+        regions, region, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        least = self.least[regions // span % len(self.ids)]
+        likely = (counts >= least)[region]
+        # What the edits leave are different places of the item, so repeats in the text don't count.
+        places = np.unique(region[likely] * int(self.sizes.max()) + offsets[likely]) // int(self.sizes.max())
+        full = np.bincount(places, minlength=len(regions)) >= least
+        pair, keys = regions // span, regions
         for text_item, k in zip(pair[full].tolist(), (keys % span)[full].tolist()):
             t, i = divmod(text_item, len(self.ids))
             low = k * (int(self.edits[i]) + 1) - int(self.sizes[i])
