@@ -169,13 +169,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         _signatures(shingle_words, bands_for(percent)),
         "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>",
     ))
-    sets = signed.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    # Written first, so that both sides of the join are plain shuffles and a hot key can be split.
+    sets = reliable_checkpoint(
+        signed.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    )
     alike = signed.select("doc_id", "n_shingles", "digest").join(sets, "digest", "left").drop("digest")
     alike = reliable_checkpoint(alike)
 
     firsts = alike.filter("doc_id = first_id").select("doc_id")
     rows = signed.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("key"))
-    buckets = rows.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("doc_id").alias("n")).filter("n > 1")
+    buckets = reliable_checkpoint(
+        rows.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("doc_id").alias("n")).filter("n > 1")
+    )
     families = connected_components(rows.join(buckets, "key").select("doc_id", "hub").filter("doc_id <> hub"))
 
     sized = reliable_checkpoint(
@@ -187,8 +192,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"),
     )
     group = F.concat_ws("-", "family", F.least("own", "other"), F.greatest("own", "other"))
+    # A shuffle join at every size: the members of families grow with the documents.
     compared = (
-        texts.join(placed, "doc_id").select(group.alias("group"), "doc_id", "text")
+        texts.hint("merge").join(placed, "doc_id").select(group.alias("group"), "doc_id", "text")
         .repartition("group").sortWithinPartitions("group", "doc_id")
     )
     links = compared.mapInArrow(_confirmed(shingle_words, percent), "a bigint, b bigint")
