@@ -28,7 +28,7 @@ from netentropy.plans.archive import archive_lines, quarantine_to
 from netentropy.plans.upsert import dedup_volume_reports
 from netentropy.session import scratch_path
 from netentropy.sources.logs import parse_log_lines
-from netentropy.sources.sinks import JdbcStore, TableStore, derby_url
+from netentropy.sources.sinks import JdbcStore, TableStore
 from netentropy.sources.tables import read_table
 
 # The monitored host the single-host jobs watch when no other address is given.
@@ -37,14 +37,13 @@ PRIMARY_HOST = "10.20.0.5"
 LINE_KEYS = ["line_id", "capture_id", "line_no"]
 
 
-def _packets(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
-    """The packet table; ``spread`` for jobs with heavy per-packet work (the profiles)."""
-    return read_table(spark, folder, "packets", spread=spread)
+def _packets(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "packets")
 
 
-def _host_packets(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+def _host_packets(spark: SparkSession, folder: str) -> DataFrame:
     return H.attach_hosts(
-        _packets(spark, folder, spread),
+        _packets(spark, folder),
         read_table(spark, folder, "captures"),
         read_table(spark, folder, "monitored_hosts"),
     )
@@ -118,7 +117,7 @@ def direction_counts(spark, folder, host=PRIMARY_HOST):
 
 def direction_counts_per_host(spark, folder):
     """Outbound and inbound packets per bucket for every monitored host."""
-    df = _host_packets(spark, folder, spread=False)
+    df = _host_packets(spark, folder)
     return PR.direction_counts(df, F.col("host_address"), ["host_id", "bucket"])
 
 
@@ -132,7 +131,7 @@ def size_class_histogram(spark, folder, host=PRIMARY_HOST):
 
 def value_histograms(spark, folder, host=PRIMARY_HOST):
     """Packets per bucket, feature and exact value."""
-    hist = PR.value_histograms(_packets(spark, folder, spread=True), host)
+    hist = PR.value_histograms(_packets(spark, folder), host)
     return PR.named_histograms(hist).select("bucket", "feature", "value", "n")
 
 
@@ -143,27 +142,27 @@ def grouped_entropy(spark, folder):
 
 def outbound_entropy(spark, folder, host=PRIMARY_HOST):
     """Outbound packets and the four outbound entropies per bucket (0 without outbound)."""
-    return PR.outbound_entropy(_packets(spark, folder, spread=True), host)
+    return PR.outbound_entropy(_packets(spark, folder), host)
 
 
 def inbound_entropy(spark, folder, host=PRIMARY_HOST):
     """Inbound packets and the four inbound entropies per bucket (0 without inbound)."""
-    return PR.inbound_entropy(_packets(spark, folder, spread=True), host)
+    return PR.inbound_entropy(_packets(spark, folder), host)
 
 
 def entropy_profile(spark, folder, host=PRIMARY_HOST):
     """Volume and the eight entropies per bucket."""
-    return PR.entropy_profile(_packets(spark, folder, spread=True), host)
+    return PR.entropy_profile(_packets(spark, folder), host)
 
 
 def entropy_profile_closed(spark, folder, host=PRIMARY_HOST):
     """The profile of every closed bucket: the rows the detection fits on."""
-    return D.closed_profile(_packets(spark, folder, spread=True), host)
+    return D.closed_profile(_packets(spark, folder), host)
 
 
 def entropy_profile_by_minute(spark, folder, host=PRIMARY_HOST):
     """The profile over one-minute event-time buckets."""
-    df = P.with_time_bucket(_packets(spark, folder, spread=True), 60)
+    df = P.with_time_bucket(_packets(spark, folder), 60)
     return PR.entropy_profile(df, host)
 
 
@@ -181,7 +180,7 @@ def entropy_profile_per_host(spark, folder):
 
 def entropy_profile_by_runs(spark, folder):
     """The profile with buckets as runs of one label per capture in arrival order."""
-    df = R.assign_runs(_host_packets(spark, folder, spread=False), ["capture_id"])
+    df = R.assign_runs(_host_packets(spark, folder), ["capture_id"])
     return PR.entropy_profile(df, F.col("host_address"), ["capture_id", "run_start", "bucket"])
 
 
@@ -204,12 +203,12 @@ def inbound_entropy_report_per_host(spark, folder):
 
 def feature_matrix(spark, folder, host=PRIMARY_HOST):
     """The five detection features of every closed bucket as one array."""
-    closed = D.closed_profile(_packets(spark, folder, spread=True), host)
+    closed = D.closed_profile(_packets(spark, folder), host)
     return closed.select("bucket", F.array(*[F.col(f) for f in PCA_FEATURES]).alias("features"))
 
 
 def _detection(spark, folder, host=PRIMARY_HOST, k=5):
-    return D.detect(_packets(spark, folder, spread=True), host, k=k)
+    return D.detect(_packets(spark, folder), host, k=k)
 
 
 def pca_fit(spark, folder, host=PRIMARY_HOST):
@@ -272,7 +271,7 @@ def report_volume(spark, folder, host=PRIMARY_HOST):
 
 def report_entropy(spark, folder, host=PRIMARY_HOST):
     """The entropyTime table: inbound address and port entropies of every closed bucket."""
-    closed = D.closed_profile(_packets(spark, folder, spread=True), host)
+    closed = D.closed_profile(_packets(spark, folder), host)
     return RP.report_entropy(closed)
 
 
@@ -290,13 +289,13 @@ def _run_detection(spark, packets, host, store, label="bucket", k=5):
 def detect_anomalies(spark, folder, host=PRIMARY_HOST, store=None, k=5):
     """The whole job: profile, drop the open bucket, PCA, top k, append the four reports."""
     store = store or TableStore(scratch_path(spark, "reports"))
-    return _run_detection(spark, _packets(spark, folder, spread=True), host, store, k=k)
+    return _run_detection(spark, _packets(spark, folder), host, store, k=k)
 
 
 def detect_anomalies_stored_text(spark, folder, host=PRIMARY_HOST, store=None, k=5):
     """The whole job with its reports appended as text, returned as the store reads them back."""
     store = store or TableStore(scratch_path(spark, "reports-text"))
-    result = D.detect(_packets(spark, folder, spread=True), host, k=k)
+    result = D.detect(_packets(spark, folder), host, k=k)
     RP.write_reports(spark, result.reports(as_strings=True), store, rows=result.report_rows())
     return RP.stored_values(spark, store)
 
@@ -304,7 +303,7 @@ def detect_anomalies_stored_text(spark, folder, host=PRIMARY_HOST, store=None, k
 def detect_anomalies_by_minute(spark, folder, host=PRIMARY_HOST, store=None, k=5):
     """The whole job over one-minute event-time buckets."""
     store = store or TableStore(scratch_path(spark, "reports-by-minute"))
-    df = P.with_time_bucket(_packets(spark, folder, spread=True), 60)
+    df = P.with_time_bucket(_packets(spark, folder), 60)
     return _run_detection(spark, df, host, store, k=k)
 
 
@@ -312,7 +311,7 @@ def detect_anomalies_from_lines(
     spark, folder, host=PRIMARY_HOST, store=None, quarantine=None, k=5
 ):
     """The whole job from raw log lines: parse, quarantine bad lines, detect, append reports."""
-    lines = read_table(spark, folder, "packet_lines", spread=True)
+    lines = read_table(spark, folder, "packet_lines")
     quarantine_to(lines, quarantine or TableStore(scratch_path(spark, "quarantine")))
     packets = parse_log_lines(lines, keep=LINE_KEYS)
     store = store or TableStore(scratch_path(spark, "reports-from-lines"))
@@ -327,7 +326,7 @@ def detect_anomalies_per_host(spark, folder, k=5):
 
 def detect_anomalies_per_capture(spark, folder, k=5):
     """One detection per capture with buckets as runs in arrival order; top k of each."""
-    df = R.assign_runs(_host_packets(spark, folder, spread=False), ["capture_id"])
+    df = R.assign_runs(_host_packets(spark, folder), ["capture_id"])
     result = D.detect_by(
         df, ["capture_id"], F.col("host_address"), k=k, label="run_start", extra_keys=["bucket"]
     )
@@ -336,17 +335,37 @@ def detect_anomalies_per_capture(spark, folder, k=5):
     )
 
 
-def jdbc_append(spark, folder, url=None, properties=None, host=PRIMARY_HOST):
-    """Runs the detection and appends its four tables to a database over JDBC.
+def detect_anomalies_from_lines_by_runs(spark, folder, store=None, quarantine=None, k=5):
+    """One detection per raw capture log, its lines in file order and a new bucket whenever the
+    label changes; top k of each log. Bad lines are quarantined and never split a run. The four
+    reports of every log are appended as text."""
+    lines = read_table(spark, folder, "packet_lines")
+    quarantine_to(lines, quarantine or TableStore(scratch_path(spark, "quarantine")))
+    packets = H.attach_hosts(
+        parse_log_lines(lines, keep=LINE_KEYS),
+        read_table(spark, folder, "captures"),
+        read_table(spark, folder, "monitored_hosts"),
+    )
+    df = R.assign_runs(packets, ["capture_id"], "line_no", then=["line_id"])
+    result = D.detect_by(
+        df, ["capture_id"], F.col("host_address"), k=k, label="run_start", extra_keys=["bucket"]
+    )
+    store = store or TableStore(scratch_path(spark, "reports-from-lines-by-runs"))
+    tables = RP.report_tables(
+        result.closed, result.scored, result.top, as_strings=True, by=["capture_id"]
+    )
+    RP.write_reports(spark, tables, store)
+    return result.top.select(
+        "capture_id", "rank", F.col("run_start.line_no").alias("run_start"), "bucket",
+        "pca_d1", "pca_d2", "score",
+    )
+
 
-    Without a ``url`` the tables go to a new embedded Derby database (inside the Spark JVM,
-    no server) below the checkpoint folder. Returns ``table_name, rows_written``.
-    """
-    if url is None:
-        url = derby_url(scratch_path(spark, "reports-db"))
-        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+def jdbc_append(spark, folder, url, properties=None, host=PRIMARY_HOST):
+    """Runs the detection and appends its four tables to the database at the JDBC ``url``, which
+    every executor must reach. Returns ``table_name, rows_written``."""
     store = JdbcStore(url, properties or {})
-    result = D.detect(_packets(spark, folder, spread=True), host)
+    result = D.detect(_packets(spark, folder), host)
     return RP.write_reports(spark, result.reports(), store, rows=result.report_rows())
 
 
@@ -376,7 +395,7 @@ def raw_packet_archive(spark, folder, store=None, quarantine=None):
 
 def entropy_profile_from_lines(spark, folder, host=PRIMARY_HOST, quarantine=None):
     """The per-bucket profile of one host from raw log lines, bad lines quarantined."""
-    lines = read_table(spark, folder, "packet_lines", spread=True)
+    lines = read_table(spark, folder, "packet_lines")
     quarantine_to(lines, quarantine or TableStore(scratch_path(spark, "quarantine")))
     return PR.entropy_profile(parse_log_lines(lines, keep=LINE_KEYS), host)
 
@@ -395,4 +414,4 @@ def approx_entropy_profile(spark, folder, host=PRIMARY_HOST):
     """The per-bucket profile with sketch-based entropies for flood-scale buckets."""
     from netentropy.operators.approx import approx_entropy_profile as approx
 
-    return approx(_packets(spark, folder, spread=True), host)
+    return approx(_packets(spark, folder), host)

@@ -1,11 +1,9 @@
 """Buckets as runs: a new bucket starts whenever the label changes in arrival order.
 
-Within a group (a capture), rows are ordered by a gap-free sequence number; repeated rows share
-their number. A run is a maximal stretch of consecutive numbers with one label, so ``A A B A``
-makes three runs. The runs are found with equi-joins on ``(group, seq +- 1, label)`` instead of
-a window over the whole group, so a capture holding a large share of all rows is still spread
-over many tasks. Only run boundaries (one or two rows per run) reach the small windows that
-pair starts with ends.
+Within a group (a capture), rows are ordered by a sequence number, which may have gaps. A run is
+a maximal stretch of rows with one label, so ``A A B A`` makes three runs. Windows run over fixed
+blocks of the sequence, so a capture that holds most of all rows is still spread over many tasks.
+A small table with one row per block joins the runs that go on from one block into the next.
 """
 
 from __future__ import annotations
@@ -13,28 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def find_runs(
-    df: DataFrame,
-    group: list[str] | None = None,
-    seq: str = "seq",
-    label: str = "bucket",
-) -> DataFrame:
-    """One row per run: ``*group, label, run_start, run_end`` (least and greatest seq)."""
-    group = list(group if group is not None else ["capture_id"])
-    keys = df.select(*group, seq, label).distinct()
-    after = keys.select(*group, (F.col(seq) + 1).alias(seq), label)
-    before = keys.select(*group, (F.col(seq) - 1).alias(seq), label)
-    starts = keys.join(after, on=[*group, seq, label], how="left_anti")
-    ends = keys.join(before, on=[*group, seq, label], how="left_anti")
-    order = Window.partitionBy(*group, label).orderBy(seq)
-    s = starts.select(
-        *group, label, F.col(seq).alias("run_start"), F.row_number().over(order).alias("_k")
-    )
-    e = ends.select(
-        *group, label, F.col(seq).alias("run_end"), F.row_number().over(order).alias("_k")
-    )
-    return s.join(e, on=[*group, label, "_k"]).drop("_k")
+# Sequence numbers per block; rows of one block are ordered by one task.
+BLOCK = 65_536
 
 
 def assign_runs(
@@ -42,17 +20,53 @@ def assign_runs(
     group: list[str] | None = None,
     seq: str = "seq",
     label: str = "bucket",
-    runs: DataFrame | None = None,
+    then: list[str] | None = None,
 ) -> DataFrame:
-    """Adds ``run_start`` and ``run_end`` to every row from the run that contains it.
+    """Adds ``run_start`` to every row: the sequence number at which its run begins.
 
-    The join key is ``(group, label)``, which has only a few runs per key; a label with a
-    flood of rows is a skewed key that adaptive execution splits on the row side.
+    ``then`` names columns that order rows with the same number; ``run_start`` is then a struct
+    of the number and these columns, which tells apart runs that begin at one number.
     """
     group = list(group if group is not None else ["capture_id"])
-    runs = find_runs(df, group, seq, label) if runs is None else runs
-    return df.join(runs, on=[*group, label]).filter(
-        (F.col(seq) >= F.col("run_start")) & (F.col(seq) <= F.col("run_end"))
+    order = [seq, *(then or [])]
+    block = [*group, "_block"]
+    within = Window.partitionBy(*block).orderBy(*order)
+    before = F.lag(F.struct(F.col(label).alias("label"))).over(within)
+    goes_on = before.isNotNull() & before["label"].eqNullSafe(F.col(label))
+    rows = (
+        df.withColumn("_block", F.floor(F.col(seq) / BLOCK))
+        .withColumn("_at", F.struct(*order) if then else F.col(seq))
+        .withColumn("_first", F.when(~goes_on, F.col("_at")))
+        .withColumn("_start", F.last("_first", ignorenulls=True).over(within))
+    )
+    joined = rows.join(_continued_blocks(rows, group, label), on=block, how="left")
+    start = F.when(F.col("_start") == F.col("_block_start"), F.col("_carried"))
+    return joined.withColumn("run_start", F.coalesce(start, F.col("_start"))).drop(
+        "_block", "_at", "_first", "_start", "_block_start", "_carried"
+    )
+
+
+def _continued_blocks(rows: DataFrame, group: list[str], label: str) -> DataFrame:
+    """``*group, _block, _block_start, _carried`` of blocks that begin inside a run; that run
+    began at ``_carried``."""
+    edges = rows.groupBy(*group, "_block").agg(
+        F.min("_start").alias("_block_start"),
+        F.max("_start").alias("_last_start"),
+        F.min_by(F.struct(F.col(label).alias("label")), "_at").alias("_head"),
+        F.max_by(F.struct(F.col(label).alias("label")), "_at").alias("_tail"),
+    )
+    blocks = Window.partitionBy(*group).orderBy("_block")
+    tail = F.lag("_tail").over(blocks)
+    edges = edges.withColumn(
+        "_continued", tail.isNotNull() & tail["label"].eqNullSafe(F.col("_head.label"))
+    )
+    begins = ~F.col("_continued") | (F.col("_block_start") != F.col("_last_start"))
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.last(F.when(begins, F.col("_last_start")), ignorenulls=True).over(earlier)
+    return (
+        edges.withColumn("_carried", carried)
+        .filter("_continued")
+        .select(*group, "_block", "_block_start", "_carried")
     )
 
 
@@ -67,8 +81,7 @@ def time_runs(
     Columns: ``*group, run_start, run_end, label, packets``.
     """
     group = list(group if group is not None else ["capture_id"])
-    per_seq = df.groupBy(*group, seq, label).agg(F.count(F.lit(1)).alias("_n"))
-    tagged = assign_runs(per_seq, group, seq, label)
-    return tagged.groupBy(*group, "run_start", "run_end", label).agg(
-        F.sum("_n").alias("packets")
+    tagged = assign_runs(df.select(*group, seq, label), group, seq, label)
+    return tagged.groupBy(*group, "run_start", label).agg(
+        F.max(seq).alias("run_end"), F.count(F.lit(1)).alias("packets")
     ).select(*group, "run_start", "run_end", label, "packets")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,28 +12,30 @@ from pyspark.sql import functions as F
 REPORT_TABLES = ["topx", "pcaTime", "bytesNumTime", "entropyTime"]
 
 
-def report_top(top: DataFrame, label: str = "bucket") -> DataFrame:
+def report_top(top: DataFrame, label: str = "bucket", by: Sequence[str] = ()) -> DataFrame:
     """``topx``: ``packet_time, pca_d1, pca_d2`` of the top buckets (no score or rank)."""
-    return top.select(F.col(label).alias("packet_time"), "pca_d1", "pca_d2")
+    return top.select(*by, F.col(label).alias("packet_time"), "pca_d1", "pca_d2")
 
 
-def report_pca(scored: DataFrame, label: str = "bucket") -> DataFrame:
+def report_pca(scored: DataFrame, label: str = "bucket", by: Sequence[str] = ()) -> DataFrame:
     """``pcaTime``: ``pca_time, pca_d1, pca_d2`` for every closed bucket."""
-    return scored.select(F.col(label).alias("pca_time"), "pca_d1", "pca_d2")
+    return scored.select(*by, F.col(label).alias("pca_time"), "pca_d1", "pca_d2")
 
 
-def report_volume(closed: DataFrame, label: str = "bucket") -> DataFrame:
+def report_volume(closed: DataFrame, label: str = "bucket", by: Sequence[str] = ()) -> DataFrame:
     """``bytesNumTime``: ``bytes_time, packet_bytes, packet_number`` for every closed bucket."""
     return closed.select(
+        *by,
         F.col(label).alias("bytes_time"),
         F.col("bytes").alias("packet_bytes"),
         F.col("packets").alias("packet_number"),
     )
 
 
-def report_entropy(closed: DataFrame, label: str = "bucket") -> DataFrame:
+def report_entropy(closed: DataFrame, label: str = "bucket", by: Sequence[str] = ()) -> DataFrame:
     """``entropyTime``: inbound source address, source port and destination port entropies."""
     return closed.select(
+        *by,
         F.col(label).alias("entropy_time"),
         F.col("in_src_ip").alias("entropy_srcip"),
         F.col("in_src_port").alias("entropy_srcport"),
@@ -56,13 +59,15 @@ def report_tables(
     top: DataFrame,
     label: str = "bucket",
     as_strings: bool = False,
+    by: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
-    """The four tables in write order, typed or as text."""
+    """The four tables in write order, typed or as text. ``by`` names columns to put first, such
+    as the capture of every row."""
     tables = {
-        "topx": report_top(top.orderBy("rank"), label),
-        "pcaTime": report_pca(scored, label),
-        "bytesNumTime": report_volume(closed, label),
-        "entropyTime": report_entropy(closed, label),
+        "topx": report_top(top.orderBy("rank"), label, by),
+        "pcaTime": report_pca(scored, label, by),
+        "bytesNumTime": report_volume(closed, label, by),
+        "entropyTime": report_entropy(closed, label, by),
     }
     if as_strings:
         tables = {name: as_text(df) for name, df in tables.items()}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from netentropy.functions.text import java_trim
 from netentropy.plans.reports import as_text
-from netentropy.session import reliable_checkpoint
+from netentropy.sources.versions import read_version, write_version
 
 VOLUME_COLUMNS = ["bytes_time", "packet_bytes", "packet_number"]
 
@@ -41,14 +41,12 @@ def merge_volume_reports(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 
 def upsert_volume_table(
-    spark, table_path: str, new_rows: DataFrame, fmt: str = "parquet"
+    spark, root: str, new_rows: DataFrame, fmt: str = "parquet"
 ) -> DataFrame:
-    """Merges ``new_rows`` into the volume table stored at ``table_path`` and writes it back.
+    """Merges ``new_rows`` into the versioned volume table at ``root`` and returns the result.
 
-    The merge is materialised in the checkpoint folder first, so the write does not read the
-    files it replaces. Running it again with the same rows leaves the table unchanged.
+    The merge becomes a new version, so a failed write leaves the stored rows as they were.
+    Running it again with the same rows leaves the table's rows unchanged.
     """
-    existing = spark.read.format(fmt).load(table_path)
-    merged = reliable_checkpoint(merge_volume_reports(existing, new_rows))
-    merged.write.mode("overwrite").format(fmt).save(table_path)
-    return spark.read.format(fmt).load(table_path)
+    write_version(merge_volume_reports(read_version(spark, root, fmt), new_rows), root, fmt)
+    return read_version(spark, root, fmt)

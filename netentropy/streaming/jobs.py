@@ -16,10 +16,11 @@ from netentropy.operators.pca import PcaError
 from netentropy.operators.profile import PROFILE_FEATURES
 from netentropy.plans.detect import detect_profile
 from netentropy.plans.reports import REPORT_TABLES
-from netentropy.plans.upsert import merge_volume_reports
+from netentropy.plans.upsert import upsert_volume_table
 from netentropy.session import reliable_checkpoint, scratch_path
 from netentropy.sources.logs import archive_rows, parse_log_lines, quarantine_lines
 from netentropy.sources.tables import read_table, stream_table
+from netentropy.sources.versions import read_version
 from netentropy.streaming.profile import (
     stream_direction_counts as _direction_counts,
 )
@@ -148,21 +149,18 @@ def stream_raw_archive(spark, folder, root=None):
     return _run_twice(spark, archive_rows(lines), root, "rawData")
 
 
-def volume_upsert_batches(table_path: str, fmt: str = "parquet"):
-    """A ``foreachBatch`` function merging each batch of volume rows into the table at
-    ``table_path``. Merging is idempotent, so a replayed batch changes nothing."""
+def volume_upsert_batches(root: str, fmt: str = "parquet"):
+    """A ``foreachBatch`` function merging each batch of volume rows into the versioned table at
+    ``root``. Merging is idempotent, so a replayed batch changes nothing."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        existing = spark.read.format(fmt).load(table_path)
-        merged = reliable_checkpoint(merge_volume_reports(existing, batch))
-        merged.write.mode("overwrite").format(fmt).save(table_path)
+        upsert_volume_table(batch.sparkSession, root, reliable_checkpoint(batch), fmt)
 
     return merge
 
 
 def stream_volume_upsert_into(
-    spark, packets: DataFrame, table_path: str, checkpoint: str, delay=DELAY
+    spark, packets: DataFrame, root: str, checkpoint: str, delay=DELAY
 ):
     """Upserts every closed window's volume row into the volume table, keyed by label."""
     q = stream_volume(packets, 1, delay).select(
@@ -171,8 +169,8 @@ def stream_volume_upsert_into(
         F.col("packets").alias("packet_number"),
     )
     for _ in range(2):
-        run_available(q, checkpoint, foreach_batch=volume_upsert_batches(table_path))
-    return spark.read.parquet(table_path)
+        run_available(q, checkpoint, foreach_batch=volume_upsert_batches(root))
+    return read_version(spark, root)
 
 
 def detection_batches(root: str, k: int = 5):
