@@ -16,24 +16,35 @@ from pyspark.sql import functions as F
 
 from netentropy.functions.labels import bucket_start
 from netentropy.functions.text import size_class
+from netentropy.operators import approx as AP
 from netentropy.operators import hosts as H
 from netentropy.operators import packets as P
 from netentropy.operators import profile as PR
 from netentropy.operators import runs as R
-from netentropy.operators.pca import PCA_FEATURES, fit_components_by
+from netentropy.operators.pca import (
+    PCA_FEATURES,
+    components_frame,
+    fit_components,
+    fit_components_by,
+)
 from netentropy.operators.ranking import rank_by_score
 from netentropy.plans import detect as D
 from netentropy.plans import reports as RP
 from netentropy.plans.archive import archive_lines, quarantine_to
+from netentropy.plans.explain import frequent_values
 from netentropy.plans.upsert import dedup_volume_reports
-from netentropy.session import scratch_path
+from netentropy.session import reliable_checkpoint, scratch_path
 from netentropy.sources.logs import parse_log_lines
 from netentropy.sources.sinks import JdbcStore, TableStore
 from netentropy.sources.tables import read_table
+from netentropy.sources.versions import read_version, write_version
 
 # The monitored host the single-host jobs watch when no other address is given.
 PRIMARY_HOST = "10.20.0.5"
 
+# The label from which buckets count as new traffic when no other one is given.
+NEW_SINCE = "2026-03-02 02:00:00"
+
 LINE_KEYS = ["line_id", "capture_id", "line_no"]
 
 
@@ -238,6 +249,25 @@ def top_anomalies(spark, folder, host=PRIMARY_HOST, k=5):
     return top.select("rank", "bucket", "pca_d1", "pca_d2", "score")
 
 
+def explain_top_anomalies(spark, folder, host=PRIMARY_HOST, k=5, places=3):
+    """The most frequent addresses, ports and sizes in the k most unusual buckets."""
+    packets = _packets(spark, folder)
+    return frequent_values(packets, host, reliable_checkpoint(D.detect(packets, host, k=k).top), places)
+
+
+def score_new_traffic(spark, folder, host=PRIMARY_HOST, since=NEW_SINCE, model=None):
+    """Scores the closed buckets from label ``since`` on with components fitted on earlier buckets
+    alone, so new anomalies don't shift their own yardstick. The components are stored as a new
+    version of the table at ``model`` and scores are computed from there."""
+    profile = reliable_checkpoint(PR.entropy_profile(_packets(spark, folder), host))
+    closed = P.drop_greatest(profile)
+    model = model or scratch_path(spark, "components")
+    past = fit_components(closed.filter(F.col("bucket") < since))
+    write_version(components_frame(spark, *past, PCA_FEATURES), model)
+    scored = D.score_with(closed.filter(F.col("bucket") >= since), read_version(spark, model))
+    return scored.select("bucket", "pca_d1", "pca_d2", "score")
+
+
 def pca_fit_per_host(spark, folder):
     """Two components per monitored host with at least three closed buckets."""
     closed = D.closed_profile(
@@ -408,10 +438,6 @@ def report_volume_dedup(spark, folder):
     return dedup_volume_reports(read_table(spark, folder, "volume_reports"))
 
 
-
-
 def approx_entropy_profile(spark, folder, host=PRIMARY_HOST):
-    """The per-bucket profile with sketch-based entropies for flood-scale buckets."""
-    from netentropy.operators.approx import approx_entropy_profile as approx
-
-    return approx(_packets(spark, folder), host)
+    """The per-bucket profile with approximate entropies, for floods of distinct values."""
+    return AP.approx_entropy_profile(_packets(spark, folder), host)

@@ -1,19 +1,21 @@
-"""Approximate per-bucket entropies with bounded state per bucket and feature.
+"""Approximate per-bucket entropies for floods of distinct values.
 
 The exact profile keeps one aggregation row per distinct value, which a flood of spoofed
-addresses turns into as many rows as packets. Here every ``(bucket, feature)`` keeps three
-fixed-size mergeable sketches instead, all partially aggregated before the shuffle:
-
-* ``count`` gives ``N``, the packets of the direction;
-* ``approx_count_distinct`` (HyperLogLog++) estimates the distinct values ``D``;
-* ``approx_top_k`` (a frequent-items sketch) gives the heaviest values with their counts.
-
-The entropy is ``ln N - S / N`` with ``S = sum n ln n``. The heavy values contribute their
-sketch counts to ``S``; the remaining ``N_r`` packets are taken as spread evenly over the
-remaining ``D_r`` values, contributing ``N_r ln(N_r / D_r)`` (nothing when they are
-singletons). With fewer distinct values than the sketch tracks exactly, every value is heavy
-and the result is exact. Floods are mostly singletons, which contribute nothing to ``S``, so
-the even-spread term is accurate where it matters. Nulls are counted as one reserved value.
+addresses turns into as many rows as packets. Here the values of a ``(bucket, feature)`` are
+dealt by hash into a fixed number of cells, and a cell is one row whatever it holds.
+
+The entropy is ``ln N - S / N`` with ``S = sum n ln n`` over the values. Each cell contributes
+to ``S`` as follows:
+
+* **One or two values**: exact. The count, the least, greatest and summed hash of a cell's
+  packets tell how many packets each of two values has.
+* **More values** (only with many thousands of distinct values): one cell in ``SAMPLED`` also
+  keeps the count of every value. What mixing the values adds to ``n ln n`` is known there, and
+  its mean over cells of like size is taken off the other crowded cells.
+
+All groups are treated alike. Small ones have no crowded cells, so they come out exact. A value
+with a large share of the packets has its cell almost to itself, so it is never sampled away.
+A null is one value of its own.
 """
 
 from __future__ import annotations
@@ -21,8 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netentropy.functions.entropy import entropy_from_counts
-from netentropy.operators.hosts import join_dimension
 from netentropy.operators.profile import (
     FEATURE_CODES,
     INBOUND_FEATURES,
@@ -30,101 +30,92 @@ from netentropy.operators.profile import (
     PROFILE_FEATURES,
     feature_rows,
 )
-from netentropy.session import reliable_checkpoint
 
-# Stand-in for a null value inside the sketches, which skip nulls.
-NULL_TOKEN = "\u0000null"
+CELLS = 1 << 16
+SAMPLED = 32
 
 
-def approx_feature_entropy(
-    rows: DataFrame,
-    by: list[str],
-    top_k: int = 1024,
-    tracked: int = 4096,
-    rsd: float = 0.01,
-) -> DataFrame:
-    """``*by, feature, n, bytes, entropy`` from feature rows, one row per group and feature."""
-    value = F.coalesce(F.col("value"), F.lit(NULL_TOKEN))
-    stats = rows.withColumn("value", value).groupBy(*by, "feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("bytes").alias("bytes"),
-        F.approx_count_distinct("value", rsd).alias("d"),
-        F.expr(f"approx_top_k(value, {int(top_k)}, {int(tracked)})").alias("top"),
+def _n_ln_n(n: Column) -> Column:
+    return F.when(n > 0, n * F.log(n)).otherwise(F.lit(0.0))
+
+
+def value_cells(rows: DataFrame, by: list[str]) -> DataFrame:
+    """``*by, feature, cell, n, bytes, s, crowded``: one row per cell that has packets.
+
+    ``s`` is the cell's part of ``sum n ln n``; it is null in crowded cells outside the sample.
+    """
+    hashed = F.xxhash64("value")
+    cell = hashed.bitwiseAND(F.lit(CELLS - 1))
+    counted = (
+        rows.select(
+            *by,
+            "feature",
+            "bytes",
+            cell.alias("cell"),
+            F.when(cell % SAMPLED == 0, hashed).alias("kept_value"),
+            F.shiftrightunsigned(hashed, 40).alias("mark"),
+        )
+        .groupBy(*by, "feature", "cell", "kept_value")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("bytes").alias("bytes"),
+            F.min("mark").alias("least"),
+            F.max("mark").alias("greatest"),
+            F.sum("mark").alias("marks"),
+        )
     )
-    top = F.col("top")
-    heavy_n = F.aggregate(top, F.lit(0).cast("bigint"), lambda acc, x: acc + x["count"])
-    heavy_s = F.aggregate(
-        top, F.lit(0.0), lambda acc, x: acc + x["count"].cast("double") * F.log(x["count"])
+    cells = counted.groupBy(*by, "feature", "cell").agg(
+        F.sum(_n_ln_n(F.col("n"))).alias("sampled_s"),
+        F.sum("n").alias("n"),
+        F.sum("bytes").alias("bytes"),
+        F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"),
+        F.sum("marks").alias("marks"),
     )
-    n = F.col("n").cast("double")
-    rest_n = (F.col("n") - heavy_n).cast("double")
-    rest_d = F.greatest(F.col("d") - F.size(top), F.lit(0)).cast("double")
-    tail = F.when((rest_n > 0) & (rest_d > 0) & (rest_n > rest_d), rest_n * F.log(rest_n / rest_d))
-    s = heavy_s + F.coalesce(tail, F.lit(0.0))
-    distinct = F.greatest(F.col("d"), F.size(top))
-    raw = F.log(n) - s / n
-    entropy = F.when((F.col("n") <= 0) | (distinct <= 1), F.lit(0.0)).otherwise(
-        F.least(F.greatest(raw, F.lit(0.0)), F.log(n))
+    n, gap = F.col("n"), F.col("greatest") - F.col("least")
+    above = F.col("marks") - n * F.col("least")
+    second = F.when(gap > 0, (above / gap).cast("bigint")).otherwise(F.lit(0))
+    crowded = F.when(gap > 0, above % gap != 0).otherwise(F.lit(False))
+    s = F.when(F.col("cell") % SAMPLED == 0, F.col("sampled_s")).when(
+        ~crowded, _n_ln_n(second) + _n_ln_n(n - second)
     )
-    return stats.select(*by, "feature", "n", "bytes", entropy.alias("entropy"))
+    return cells.select(*by, "feature", "cell", "n", "bytes", s.alias("s"), crowded.alias("crowded"))
 
 
-def exact_feature_entropy(rows: DataFrame, by: list[str]) -> DataFrame:
-    """``*by, feature, n, bytes, entropy`` through exact per-value counts."""
-    counts = rows.groupBy(*by, "feature", "value").agg(
-        F.count(F.lit(1)).alias("c"), F.sum("bytes").alias("bytes")
+def approx_feature_entropy(rows: DataFrame, by: list[str]) -> DataFrame:
+    """``*by, feature, n, bytes, entropy`` from feature rows, one row per group and feature."""
+    n, s, crowded = F.col("n"), F.col("s"), F.col("crowded")
+    by_size = (
+        value_cells(rows, by)
+        .groupBy(*by, "feature", F.when(crowded, F.floor(F.log2(n))).alias("magnitude"))
+        .agg(
+            F.sum(F.when(crowded, _n_ln_n(n)).otherwise(s)).alias("s"),
+            F.count_if(crowded).alias("crowded"),
+            F.avg(F.when(crowded, _n_ln_n(n) - s)).alias("mixed"),
+            F.sum("n").alias("n"),
+            F.sum("bytes").alias("bytes"),
+        )
     )
-    c = F.col("c")
-    folded = counts.groupBy(*by, "feature").agg(
-        F.sum(c).alias("n"),
+    total = by_size.groupBy(*by, "feature").agg(
+        F.sum(s - crowded * F.coalesce(F.col("mixed"), F.lit(0.0))).alias("s"),
+        F.sum("n").alias("n"),
         F.sum("bytes").alias("bytes"),
-        F.sum(c * F.log(c)).alias("_s"),
-        F.count(F.lit(1)).alias("_d"),
-    )
-    return folded.select(
-        *by,
-        "feature",
-        "n",
-        "bytes",
-        entropy_from_counts(F.col("n"), F.col("_s"), F.col("_d")).alias("entropy"),
     )
+    most = F.log(n)
+    entropy = F.least(F.greatest(most - s / n, F.lit(0.0)), most)
+    return total.select(*by, "feature", "n", "bytes", entropy.alias("entropy"))
 
 
 def approx_entropy_profile(
-    df: DataFrame,
-    host: str | Column,
-    by: list[str] | None = None,
-    size_width: int = 100,
-    exact_below: int = 100_000,
-    top_k: int = 1024,
-    tracked: int = 4096,
-    rsd: float = 0.01,
+    df: DataFrame, host: str | Column, by: list[str] | None = None, size_width: int = 100
 ) -> DataFrame:
-    """The profile columns with approximate entropies; ``bytes`` and ``packets`` are exact.
-
-    A first aggregation counts the packets of every ``(bucket, feature)``. Groups below
-    ``exact_below`` packets are computed exactly from per-value counts (cheap for them);
-    larger groups, the floods, go through the fixed-size sketches. The set of large groups
-    has at most ``rows / exact_below`` entries and is broadcast only after its size is
-    checked.
-    """
+    """The profile columns with approximate entropies; ``bytes`` and ``packets`` are exact."""
     by = ["bucket"] if by is None else list(by)
     rows = feature_rows(df, host, by, PROFILE_FEATURES, size_width)
-    keys = [*by, "feature"]
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.filter(F.col("_n") >= exact_below).select(*keys, F.lit(True).alias("_large"))
-    large = reliable_checkpoint(large)
-    tagged = join_dimension(rows, large, on=keys, how="left")
-    is_large = F.coalesce(F.col("_large"), F.lit(False))
-    small_part = exact_feature_entropy(tagged.filter(~is_large).drop("_large"), by)
-    large_part = approx_feature_entropy(
-        tagged.filter(is_large).drop("_large"), by, top_k, tracked, rsd
-    )
-    per_feature = small_part.unionByName(large_part)
     out_first = FEATURE_CODES[next(iter(OUTBOUND_FEATURES))]
     in_first = FEATURE_CODES[next(iter(INBOUND_FEATURES))]
     feature = F.col("feature")
-    folded = per_feature.groupBy(*by).agg(
+    folded = approx_feature_entropy(rows, by).groupBy(*by).agg(
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
         F.coalesce(F.sum(F.when(feature.isin(out_first, in_first), F.col("n"))), F.lit(0)).alias(
             "packets"

@@ -1,4 +1,8 @@
-"""Which monitored host a packet belongs to, through its capture."""
+"""Which monitored host a packet belongs to, through its capture.
+
+Captures and hosts are joined straight from their tables, so Spark knows their size in bytes: it
+broadcasts them below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond it.
+"""
 
 from __future__ import annotations
 
@@ -7,35 +11,13 @@ from pyspark.sql import functions as F
 
 from netentropy.functions.text import java_trim
 
-# Dimension tables up to this many rows are broadcast; larger ones use a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: list[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Joins a dimension table, broadcasting it only after checking its row count."""
-    if dim.count() <= max_rows:
-        return fact.join(F.broadcast(dim), on=on, how=how)
-    return fact.join(dim, on=on, how=how)
 
-
-def capture_hosts(captures: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``capture_id, host_id, host_address``: each capture with its host's trimmed address."""
-    h = hosts.select("host_id", java_trim(F.col("address")).alias("host_address"))
-    c = captures.select("capture_id", "host_id")
-    return join_dimension(c, h, on=["host_id"])
+def attach_host_ids(packets: DataFrame, captures: DataFrame) -> DataFrame:
+    """Adds the ``host_id`` of each packet's capture."""
+    return packets.join(captures.select("capture_id", "host_id"), "capture_id")
 
 
 def attach_hosts(packets: DataFrame, captures: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Adds ``host_id`` and ``host_address`` to each packet from its capture."""
-    return join_dimension(packets, capture_hosts(captures, hosts), on=["capture_id"])
-
-
-def attach_host_ids(packets: DataFrame, captures: DataFrame) -> DataFrame:
-    """Adds the ``host_id`` of each packet's capture."""
-    return join_dimension(packets, captures.select("capture_id", "host_id"), on=["capture_id"])
+    """Adds ``host_id`` and ``host_address`` (trimmed) to each packet from its capture."""
+    addresses = hosts.select("host_id", java_trim(F.col("address")).alias("host_address"))
+    return attach_host_ids(packets, captures).join(addresses, "host_id")

@@ -112,6 +112,13 @@ def detect_profile(
     return Detection(closed, values, vectors, scored, top, label, tuple(features), n, k)
 
 
+def score_with(profile: DataFrame, components: DataFrame, features: list[str] | None = None) -> DataFrame:
+    """``profile`` with coordinates and score from stored ``components``, without a new fit."""
+    features = PCA_FEATURES if features is None else list(features)
+    loadings = np.array([[row[f] for f in features] for row in components.orderBy("component").collect()])
+    return with_score(project(profile, loadings, features))
+
+
 @dataclass
 class GroupDetection:
     closed: DataFrame
@@ -156,6 +163,5 @@ __all__ = [
     "detect",
     "detect_by",
     "detect_profile",
+    "score_with",
 ]
-
-

@@ -7,6 +7,8 @@ until the owner of the table removes them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,3 +35,26 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> None:
     """Writes ``df``, which may read the present version, as the next one."""
     number = max(_versions(df.sparkSession, root), default=0) + 1
     df.write.format(fmt).save(f"{root.rstrip('/')}/version-{number}")
+
+
+def _batch_attempts(spark: SparkSession, root: str, batch: int | str = "*") -> list[str]:
+    """Folders of the complete writes of a batch, or of all batches."""
+    sc = spark.sparkContext
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch={batch}/attempt=*/_SUCCESS")
+    files = pattern.getFileSystem(sc._jsc.hadoopConfiguration())
+    return [str(status.getPath().getParent()) for status in files.globStatus(pattern) or []]
+
+
+def append_batch(df: DataFrame, root: str, batch: int) -> None:
+    """Adds ``df`` to the table below ``root`` as batch number ``batch``, once: nothing changes if
+    that batch is already complete, and what a failed write left behind is never read."""
+    if not _batch_attempts(df.sparkSession, root, batch):
+        df.write.parquet(f"{root.rstrip('/')}/batch={batch}/attempt={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """All complete batches with their number in ``batch``; None before the first."""
+    folders = _batch_attempts(spark, root)
+    if not folders:
+        return None
+    return spark.read.option("basePath", root).parquet(*folders).drop("attempt")

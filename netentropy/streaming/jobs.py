@@ -20,7 +20,7 @@ from netentropy.plans.upsert import upsert_volume_table
 from netentropy.session import reliable_checkpoint, scratch_path
 from netentropy.sources.logs import archive_rows, parse_log_lines, quarantine_lines
 from netentropy.sources.tables import read_table, stream_table
-from netentropy.sources.versions import read_version
+from netentropy.sources.versions import append_batch, read_batches, read_version
 from netentropy.streaming.profile import (
     stream_direction_counts as _direction_counts,
 )
@@ -64,11 +64,10 @@ def direction_stream(packets: DataFrame, host=PRIMARY_HOST, delay=DELAY):
 
 def host_profile_stream(spark, folder, packets: DataFrame, delay=DELAY):
     """The windowed profile of every monitored host; hosts come from the static captures
-    and hosts tables in ``folder``, joined after a size check."""
-    dims = H.capture_hosts(
-        read_table(spark, folder, "captures"), read_table(spark, folder, "monitored_hosts")
+    and hosts tables in ``folder``."""
+    hosted = H.attach_hosts(
+        packets, read_table(spark, folder, "captures"), read_table(spark, folder, "monitored_hosts")
     )
-    hosted = H.join_dimension(packets, dims, on=["capture_id"])
     return stream_profile(hosted, F.col("host_address"), 1, delay, by=["host_id"])
 
 
@@ -173,24 +172,29 @@ def stream_volume_upsert_into(
     return read_version(spark, root)
 
 
+def _detection(closed: DataFrame, k: int, least: int):
+    """The detection over windows closed so far; None below ``least`` windows or without variance,
+    since later windows may still bring enough."""
+    if closed.limit(least).count() < least:
+        return None
+    try:
+        return detect_profile(closed, k)
+    except PcaError:
+        return None
+
+
 def detection_batches(root: str, k: int = 5):
     """A ``foreachBatch`` function that stores each batch's closed windows and refreshes the
-    top buckets over every window stored so far. Each batch overwrites the folder of its own
-    id, so a replay after a failed write makes it whole and any other replay changes nothing.
-    Windows without variance have no components; the refresh then waits for later ones."""
+    top buckets over every window stored so far. Each batch is added once under its own id, so a
+    replay completes what a failed write left out and changes nothing else."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{root}/profile/batch={batch_id}")
-        profile = spark.read.parquet(f"{root}/profile")
-        if profile.limit(2).count() < 2:
-            return
-        try:
-            result = detect_profile(reliable_checkpoint(profile.drop("batch")), k)
-        except PcaError:
-            return
-        for name, table in result.reports().items():
-            table.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+        append_batch(batch, f"{root}/profile", batch_id)
+        profile = read_batches(spark, f"{root}/profile").drop("batch")
+        result = _detection(reliable_checkpoint(profile), k, least=2)
+        for name, table in (result.reports() if result else {}).items():
+            append_batch(table, f"{root}/{name}", batch_id)
 
     return refresh
 
@@ -203,18 +207,45 @@ def stream_detect_anomalies(spark, folder, host=PRIMARY_HOST, delay=DELAY, root=
     q = stream_profile(_packets_stream(spark, folder), host, 1, delay)
     for _ in range(2):
         run_available(q, f"{root}/_checkpoint", foreach_batch=detection_batches(root, k))
-    profile = spark.read.parquet(f"{root}/profile").drop("batch")
+    profile = read_batches(spark, f"{root}/profile").drop("batch")
     return detect_profile(reliable_checkpoint(profile), k).top.select(
         "rank", "bucket", "pca_d1", "pca_d2", "score"
     )
 
 
+TOP_SCHEMA = "batch_id bigint, rank int, bucket string, pca_d1 double, pca_d2 double, score double"
+
+
+def refresh_top(spark, packets, root, batch, host=PRIMARY_HOST, delay=DELAY, k=5) -> None:
+    """Takes in the packets that have arrived and stores the top buckets over all windows closed
+    so far as refresh number ``batch``. Below three windows, or without variance, the refresh has
+    no rows. Called again after a stop, it goes on from its checkpoint and changes no refresh."""
+    windows = stream_profile(packets, host, 1, delay)
+    run_available(windows, f"{root}/_checkpoint", f"{root}/windows")
+    closed = spark.read.schema(windows.schema).parquet(f"{root}/windows")
+    result = _detection(reliable_checkpoint(closed), k, least=3)
+    if result:
+        append_batch(result.top, f"{root}/top", batch)
+
+
+def refreshed_tops(spark, root) -> DataFrame:
+    """Every stored refresh: the top buckets with the number of their refresh."""
+    tops = read_batches(spark, f"{root}/top")
+    if tops is None:
+        return spark.createDataFrame([], TOP_SCHEMA)
+    return tops.select(
+        F.col("batch").cast("bigint").alias("batch_id"), "rank", "bucket", "pca_d1", "pca_d2", "score"
+    )
+
+
 __all__ = [
     "REPORT_TABLES",
     "direction_stream",
     "entropy_report_stream",
     "host_profile_stream",
     "profile_stream",
+    "refresh_top",
+    "refreshed_tops",
     "volume_stream",
     "PROFILE_FEATURES",
     "detection_batches",

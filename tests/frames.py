@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["packets", "captures", "monitored_hosts", "packet_lines", "volume_reports"]
+TABLES = ["packets", "captures", "monitored_hosts", "packet_deliveries", "packet_lines", "volume_reports"]
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:

@@ -10,6 +10,7 @@ from netentropy.functions.labels import time_label
 from netentropy.operators.ranking import global_rank
 from netentropy.session import scratch_path
 from netentropy.sources.tables import stream_table
+from netentropy.sources.versions import read_batches
 from netentropy.streaming.jobs import detection_batches
 from netentropy.streaming.runner import run_available
 
@@ -48,11 +49,12 @@ def test_labels_are_utc_on_days_when_clocks_change(spark):
 def test_a_replay_completes_a_batch_whose_write_failed(spark, sf0001):
     profile = jobs.entropy_profile(spark, sf0001)
     root = scratch_path(spark, "replayed")
-    # What a failed write leaves behind: the batch's folder without its rows.
-    profile.limit(0).write.parquet(f"{root}/profile/batch=0")
+    # What a failed write leaves behind: some rows in a folder that is not marked as complete.
+    unmarked = profile.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(f"{root}/profile/batch=0/attempt=failed")
     for _ in range(2):
         detection_batches(root)(profile, 0)
-        assert spark.read.parquet(f"{root}/profile").count() == profile.count()
+        assert read_batches(spark, f"{root}/profile").count() == profile.count()
     flat = profile.limit(1).crossJoin(spark.range(3)).drop("id")
     detection_batches(scratch_path(spark, "flat"))(flat, 0)
 
