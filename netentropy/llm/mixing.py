@@ -63,8 +63,9 @@ def mix_sources(
     always give the same mix. A document without words is in no source's way: its copies take
     nothing. A null source is a source of its own.
 
-    The order of a source is cut into slices by hash, so a source with most of the documents is
-    summed slice by slice, and only the slice that holds the cut is sorted.
+    All documents of a source are due the same part of a copy, so ``u`` alone gives their order. It
+    is cut into even slices of ``u``: a source with most of the documents is summed slice by slice,
+    and only the slice that holds the cut is sorted.
     """
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     sized = reliable_checkpoint(docs.select("doc_id", F.col("source").cast("string").alias("source"), words.cast("bigint").alias("size")))
@@ -79,7 +80,7 @@ def mix_sources(
         .withColumns({"due": due, "u": u})
         .withColumns({"copies": F.floor("due"), "part": F.col("due") - F.floor("due")})
         .withColumn("place", odds / (1 + odds))
-        .withColumn("slice", F.floor(F.col("place") * SLICES))
+        .withColumn("slice", F.floor(F.col("u") * SLICES))
     )
     ranked = reliable_checkpoint(ranked.select(
         "doc_id", "name", "size", "source_size", "target", "copies", "place", "slice",
