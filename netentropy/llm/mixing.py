@@ -33,91 +33,125 @@ def source_targets(sizes: DataFrame, share: float, weights: tuple[float, ...], m
         "whole": F.sum("source_size").over(everyone) * float(share),
     }).withColumn("level", (F.col("whole") - F.col("before")) / F.col("open_weight"))
     ratio = F.col("top") / F.col("weight")
-    first_open = F.min_by("level", F.when(ratio > F.col("level"), ratio))
+    first_open = F.min_by("level", F.when(ratio > F.col("level"), F.struct(ratio, "place")))
     return levels.withColumn("final", first_open.over(everyone)).select(
         "source", "source_size",
         F.coalesce(F.least("top", F.col("final") * F.col("weight")), "top").alias("target"),
     )
 
 
-def _copies() -> Column:
-    """How many times the mix takes a document, from its source's cut and its own place."""
-    taken = (F.col("slice") < F.col("cut_slice")) | (
-        (F.col("slice") == F.col("cut_slice")) & (F.struct("place", "doc_id") <= F.col("cut"))
+def _taken() -> Column:
+    """Whether one of its source's rounds takes a document."""
+    at = F.struct("slice", "place", "row_no")
+
+    def takes(r: Column) -> Column:
+        return (F.col("size") <= r["gap"]) & (r["after"].isNull() | (at > r["after"])) & (r["last"].isNull() | (at <= r["last"]))
+
+    return F.coalesce(F.exists("rounds", takes), F.lit(False))
+
+
+def _round(ranked: DataFrame, gaps: DataFrame) -> DataFrame:
+    """``source, gap, after, last, rest``: how far each source's order goes until a document doesn't fit.
+
+    Only documents behind ``after`` that are no larger than the ``gap`` count. ``last`` is null
+    where all of them fit, and ``rest`` is what then stays of the gap.
+    """
+    at = F.struct("slice", "place", "row_no")
+    rows = ranked.join(gaps, F.col("name").eqNullSafe(F.col("source"))).filter(
+        (F.col("size") > 0) & (F.col("size") <= F.col("gap")) & (F.col("after").isNull() | (at > F.col("after")))
+    )
+    # The slice in which a source's words pass the gap, then the place within it.
+    slices = rows.groupBy("source", "gap", "after", "slice").agg(F.sum("size").alias("words"))
+    upto = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
+    passed = F.when(F.col("upto") > F.col("gap"), F.struct("slice", (F.col("upto") - F.col("words")).alias("before")))
+    reached = reliable_checkpoint(
+        slices.withColumn("upto", upto).groupBy("source", "gap", "after").agg(F.min(passed).alias("cut"), F.max("upto").alias("words"))
+    )
+    cuts = reached.filter("cut IS NOT NULL").select(F.col("source").alias("cut_source"), "cut.slice", "cut.before")
+    running = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("place", "row_no"))
+    inside = (
+        rows.join(cuts.withColumnRenamed("slice", "cut_slice"), F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("slice") == F.col("cut_slice")))
+        .withColumn("running", running).filter("running <= gap")
+        .groupBy(F.col("source").alias("inner_source")).agg(F.max(at).alias("inner_last"), F.max("running").alias("running"))
+    )
+    slice_start = F.struct(F.col("cut.slice").alias("slice"), F.lit(-1.0).alias("place"), F.lit(-1).cast("bigint").alias("row_no"))
+    return reliable_checkpoint(
+        reached.join(inside, F.col("source").eqNullSafe(F.col("inner_source")), "left").select(
+            "source", "gap", "after",
+            F.when(F.col("cut").isNotNull(), F.coalesce("inner_last", slice_start)).alias("last"),
+            (F.col("gap") - F.when(F.col("cut").isNull(), F.col("words")).otherwise(F.coalesce("running", "cut.before"))).alias("rest"),
+        )
     )
-    fills = F.struct("place", "doc_id") == F.col("filler")
-    return F.col("copies") + (F.coalesce(taken, F.lit(False)) | F.coalesce(fills, F.lit(False))).cast("bigint")
 
 
 def mix_sources(
-    docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1, 2), most: float = 2, seed: int = 11
+    docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1, 2), most: float = 2, seed: int = 11,
+    drawn_by: str = "doc_id",
 ) -> DataFrame:
     """One row per document: ``doc_id, size, source_size, target, copies, taken``.
 
     ``size`` is the number of words (a null text has none), ``target`` the words wanted from the
     document's source, and ``taken`` is ``copies * size``. Every document of a source is due
     ``target / source_size`` copies. The whole part is certain. For the rest, documents come in
-    order of ``u / (1 - u)`` over ``p / (1 - p)``, where ``u`` is a fixed random number of the
-    document and ``p`` the part of a copy it is due, until the source's words are reached; the
-    last place goes to the document whose size fills the gap best. The same rows and ``seed``
-    always give the same mix. A document without words is in no source's way: its copies take
-    nothing. A null source is a source of its own.
+    order of ``u / (1 - u)`` over ``p / (1 - p)``, where ``u`` is a random number fixed by the
+    document's ``drawn_by`` and ``p`` the part of a copy it is due. Each is taken if it still fits
+    the words wanted from its source and passed over if not; at the end, one more is taken if
+    that comes closer. The same rows and ``seed`` always give the same mix. A document without
+    words is in no source's way: its copies take nothing. A null source is a source of its own.
 
     All documents of a source are due the same part of a copy, so ``u`` alone gives their order. It
     is cut into even slices of ``u``: a source with most of the documents is summed slice by slice,
-    and only the slice that holds the cut is sorted.
+    and only the slice that holds the cut is sorted. Every document that doesn't fit starts a new
+    round on the later ones that do.
     """
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    sized = reliable_checkpoint(docs.select("doc_id", F.col("source").cast("string").alias("source"), words.cast("bigint").alias("size")))
+    u = (F.pmod(F.xxhash64(drawn_by, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    sized = reliable_checkpoint(docs.select(
+        "doc_id", F.col("source").cast("string").alias("source"), words.cast("bigint").alias("size"),
+        u.alias("u"), F.monotonically_increasing_id().alias("row_no"),
+    ))
     targets = source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), share, weights, most
     ).withColumnRenamed("source", "name")
     due = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    u = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     odds = F.col("u") / (1 - F.col("u")) * (1 - F.col("part")) / F.greatest("part", F.lit(1e-12))
     ranked = (
         sized.join(targets, F.col("source").eqNullSafe(F.col("name")))
-        .withColumns({"due": due, "u": u})
+        .withColumn("due", due)
         .withColumns({"copies": F.floor("due"), "part": F.col("due") - F.floor("due")})
         .withColumn("place", odds / (1 + odds))
         .withColumn("slice", F.floor(F.col("u") * SLICES))
     )
     ranked = reliable_checkpoint(ranked.select(
-        "doc_id", "name", "size", "source_size", "target", "copies", "place", "slice",
+        "doc_id", "row_no", "name", "size", "source_size", "target", "copies", "place", "slice",
         (F.col("target") - F.col("copies") * F.col("source_size")).alias("wanted"),
     ))
-    # The slice in which a source's words reach what is wanted, then the place within it.
-    slices = ranked.groupBy("name", "wanted", "slice").agg(F.sum("size").alias("words"))
-    upto = F.sum("words").over(Window.partitionBy("name").orderBy("slice"))
-    reached = slices.withColumn("upto", upto).filter("upto > wanted").groupBy("name").agg(
-        F.min(F.struct("slice", (F.col("upto") - F.col("words")).alias("before"))).alias("at")
-    ).select(F.col("name").alias("source"), F.col("at.slice").alias("cut_slice"), F.col("at.before").alias("before"))
-    reached = reliable_checkpoint(reached)
-    same = F.col("name").eqNullSafe(F.col("source"))
-    running = F.col("before") + F.sum("size").over(Window.partitionBy("name").orderBy("place", "doc_id"))
-    inside = (
-        ranked.join(reached, same & (F.col("slice") == F.col("cut_slice")))
-        .withColumn("running", running).filter("running <= wanted")
-        .groupBy("name").agg(F.max(F.struct("place", "doc_id")).alias("cut"), F.max("running").alias("reached"))
-        .withColumnRenamed("name", "inner_name")
+    at = F.struct("slice", "place", "row_no")
+    gaps = ranked.groupBy(F.col("name").alias("source")).agg(
+        F.max("wanted").cast("double").alias("gap"), F.max(F.when(F.lit(False), at)).alias("after")
     )
-    cuts = reached.join(inside, F.col("source").eqNullSafe(F.col("inner_name")), "left").select(
-        "source", "cut_slice", F.coalesce("reached", F.col("before").cast("double")).alias("reached"), "cut"
-    )
-    cuts = reliable_checkpoint(cuts)
-    left = (F.col("slice") > F.col("cut_slice")) | (
-        (F.col("slice") == F.col("cut_slice"))
-        & F.coalesce(F.struct("place", "doc_id") > F.col("cut"), F.lit(True))
+    rounds = _round(ranked, gaps)
+    newest = rounds
+    while not (blocked := newest.filter("last IS NOT NULL AND rest >= 1")).isEmpty():
+        newest = _round(ranked, blocked.select("source", F.col("rest").alias("gap"), F.col("last").alias("after")))
+        rounds = rounds.union(newest)
+    plan = reliable_checkpoint(rounds.groupBy("source").agg(
+        F.collect_list(F.struct("gap", "after", "last")).alias("rounds"), F.min("rest").alias("rest")
+    ))
+    # A source whose documents are all larger than what is wanted has no round.
+    plan = reliable_checkpoint(
+        gaps.select(F.col("source").alias("name"), "gap").join(plan, F.col("name").eqNullSafe(F.col("source")), "left")
+        .select(F.col("name").alias("source"), "rounds", F.coalesce("rest", "gap").alias("rest"))
     )
-    gap = F.col("wanted") - F.col("reached")
+    same = F.col("name").eqNullSafe(F.col("source"))
     fillers = (
-        ranked.join(cuts, same).filter(left & (F.col("size") > 0) & (F.col("size") < 2 * gap))
-        .groupBy("name").agg(F.min_by(F.struct("place", "doc_id"), F.struct(F.abs(F.col("size") - gap), "place", "doc_id")).alias("filler"))
-        .withColumnRenamed("name", "filled")
-    )
-    plan = reliable_checkpoint(
-        cuts.join(fillers, F.col("source").eqNullSafe(F.col("filled")), "left").drop("filled", "reached")
+        ranked.join(plan, same).filter(~_taken() & (F.col("size") > 0) & (F.col("size") < 2 * F.col("rest")))
+        .groupBy(F.col("name").alias("filled"))
+        .agg(F.min(F.struct(F.abs(F.col("size") - F.col("rest")), "place", "row_no")).alias("best"))
+        .select("filled", F.col("best.row_no").alias("filler"))
     )
-    return ranked.join(plan, same, "left").withColumn("copies", _copies()).select(
+    plan = reliable_checkpoint(plan.join(fillers, F.col("source").eqNullSafe(F.col("filled")), "left").drop("filled"))
+    extra = _taken() | F.coalesce(F.col("row_no") == F.col("filler"), F.lit(False))
+    return ranked.join(plan, same, "left").withColumn("copies", F.col("copies") + extra.cast("bigint")).select(
         "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )

@@ -58,5 +58,15 @@ def test_small_sources_null_sources_and_texts_without_words(spark):
     check(rows, mix_sources(df), 0.02)
 
 
+def test_a_very_long_text_does_not_end_the_sampling(spark):
+    """Each source wants 200 of its 1,000 words, and one text has half of them."""
+    rows = [(1000 * s + i, "w " * (500 if i == 0 else 1), f"s{s}") for s in range(12) for i in range(501)]
+    df = spark.createDataFrame([(*r, "", 1, "") for r in rows], SCHEMA)
+    taken = defaultdict(int)
+    for r in mix_sources(df, share=0.2, weights=(1,)).collect():
+        taken[r["doc_id"] // 1000] += r["taken"]
+    assert taken == {s: 200 for s in range(12)}
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
