@@ -19,15 +19,34 @@ from netentropy.session import reliable_checkpoint
 from netentropy.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_no`` of each row, as ids can be missing or stand in several rows."""
+    return reliable_checkpoint(docs.withColumn("row_no", F.monotonically_increasing_id()))
+
+
+def by_number(rows: DataFrame) -> DataFrame:
+    """Numbered rows with their number as ``doc_id``."""
+    return rows.withColumn("doc_id", F.col("row_no"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that are more likely harmful or poor than good."""
     return select_texts(docs, quality_model(spark, folder, docs), least_grade=GRADES - 1)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.hint("merge").join(kept, "doc_id", "left_semi")
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    A document without an id is kept only if no other of its group has one.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(by_number(rows)).select(F.col("doc_id").alias("row_no"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "row_no")
+    kept = (
+        groups.join(rows.select("row_no", order.alias("order")), "row_no")
+        .groupBy("component_id").agg(F.min("order").alias("first")).select("first.row_no")
+    )
+    return rows.hint("merge").join(kept, "row_no", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,11 +54,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A letter that a cut goes through is dropped. A document stays even if all of its text goes.
     """
-    cut = remove_repeats(docs).select("doc_id", "kept", (F.col("n_removed") > 0).alias("cut"))
+    rows = numbered(docs)
+    cut = remove_repeats(by_number(rows)).select(
+        F.col("doc_id").alias("row_no"), "kept", (F.col("n_removed") > 0).alias("cut")
+    )
     whole = F.make_valid_utf8(F.col("kept").cast("string"))
     text = F.when(~F.col("was_null"), F.when(F.col("cut"), F.replace(whole, F.lit("�"), F.lit(""))).otherwise(whole))
-    rest = docs.withColumn("was_null", F.col("text").isNull()).drop("text")
-    return rest.join(cut, "doc_id").withColumn("text", text).withColumn(
+    rest = rows.withColumn("was_null", F.col("text").isNull()).drop("text")
+    return rest.join(cut, "row_no").withColumn("text", text).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)
     ).select(docs.columns)
 
@@ -51,8 +73,10 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of the mix, with the number of ``copies`` that it takes of each."""
-    taken = mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    return docs.hint("merge").join(taken, "doc_id")
+    rows = numbered(docs)
+    own = by_number(rows.withColumn("drawn_by", F.xxhash64("doc_id", "text")))
+    taken = mix_sources(own, drawn_by="drawn_by").filter("copies > 0").select(F.col("doc_id").alias("row_no"), "copies")
+    return rows.hint("merge").join(taken, "row_no").select(*docs.columns, "copies")
 
 
 STAGES = [

@@ -28,6 +28,23 @@ def test_run_handles_nulls_and_odd_rows(spark, odd):
     assert mixed.count() > 500 and mixed.filter(F.col("copies") < 1).count() == 0
 
 
+def test_repeated_rows_and_rows_without_id(spark, sf001):
+    """Repeated rows become one and are never multiplied; rows without an id stay in."""
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(100))
+    rows = [(k, text(k), "a", 0) for k in (1, 1, 2, 3)] + [(None, text(k), "a", 0) for k in (3, 4, 4, 5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_chars int")
+    stages = dict(corpus_pipeline.STAGES)
+    key = lambda r: (r[0] or 9, r[1])
+    one_each = [(1, text(1)), (2, text(2)), (3, text(3)), (None, text(4)), (None, text(5))]
+    kept = stages["near-duplicate removal"](spark, docs, sf001).checkpoint()
+    assert sorted((tuple(r)[:2] for r in kept.collect()), key=key) == one_each
+    cut = stages["repeated passage removal"](spark, kept, sf001)
+    assert sorted((tuple(r)[:2] for r in cut.collect()), key=key) == one_each
+    assert stages["repeated passage removal"](spark, docs, sf001).count() == len(rows)
+    mixed = stages["source mixing"](spark, docs, sf001).collect()
+    assert len(mixed) == len(rows) and sum(r["copies"] for r in mixed) == 1.5 * len(rows)
+
+
 def test_empty_documents_pass_through(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:
