@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Learned from at most so many texts of a language, and so many characters of each.
-SAMPLE_TEXTS = 256
-SAMPLE_CHARS = 1000
+#: Learned from so many bytes of a language, in pieces of so many characters.
 DICTIONARY_BYTES = 64 << 10
+PIECE_CHARS = 256
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -31,19 +30,28 @@ def _plain(text: str) -> str:
 def language_samples(docs: DataFrame, known: Column) -> dict[str, bytes]:
     """Sample text of every language among the ``known`` rows that have one and a text.
 
-    The sample is fixed by a hash of the text, not by the order of rows. Its size is bounded by
-    ``SAMPLE_TEXTS`` and ``SAMPLE_CHARS``; each task keeps no more than that of a language.
+    All texts are cut into pieces, and equal pieces count once, so neither copies nor a shared
+    beginning fill a sample. Pieces are taken in the order of their hashes, whatever the order of
+    rows, until they have ``DICTIONARY_BYTES`` or none is left.
     """
-    mark = F.xxhash64("text")
-    rows = (
-        docs.filter(known & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), mark.alias("mark"))
-        .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("mark", "text")))
-        .filter(F.col("n") <= SAMPLE_TEXTS).orderBy("lang", "n").collect()
+    letters = F.trim(F.regexp_replace(F.lower("text"), r"\P{L}+", " "))
+    pieces = (
+        docs.filter(known & F.col("lang").isNotNull())
+        .select("lang", F.explode(F.regexp_extract_all(letters, F.lit(f".{{1,{PIECE_CHARS}}}"), F.lit(0))).alias("piece"))
+        .withColumn("mark", F.pmod(F.xxhash64("piece"), F.lit(1 << 52)))
+        # Few steps on a log scale, so a language's cut is found without sorting its pieces.
+        .withColumn("step", F.ceil(8 * F.log2(F.col("mark") + 1)))
     )
+    steps = (
+        pieces.select("lang", "step", "mark", F.octet_length("piece").alias("size")).distinct()
+        .groupBy("lang", "step").agg(F.sum("size").alias("size"))
+    )
+    before = F.sum("size").over(Window.partitionBy("lang").orderBy("step")) - F.col("size")
+    needed = steps.withColumn("before", before).filter(F.col("before") < DICTIONARY_BYTES).select("lang", "step")
+    rows = pieces.join(F.broadcast(needed), ["lang", "step"]).select("lang", "mark", "piece").distinct()
     texts = defaultdict(list)
-    for row in rows:
-        texts[row["lang"]].append(_plain(row["text"]))
+    for row in rows.orderBy("lang", "mark", "piece").collect():
+        texts[row["lang"]].append(_plain(row["piece"]))
     return {lang: " ".join(t).encode()[:DICTIONARY_BYTES] for lang, t in texts.items()}
 
 

@@ -1,8 +1,10 @@
 import os
 import zlib
 
+from pyspark.sql import functions as F
+
 from netentropy.llm.jobs import document_languages
-from netentropy.llm.language import identify_language
+from netentropy.llm.language import identify_language, language_samples
 
 
 def test_held_out_documents_are_recognised(spark, sf001):
@@ -22,3 +24,10 @@ def test_texts_without_letters_and_empty_tables(spark):
     assert [r["lang_pred"] for r in identify_language(df, samples).orderBy("doc_id").collect()] == ["und"] * 3 + ["en", "de"]
     assert identify_language(df.limit(0), samples).count() == 0
     assert {r["lang_pred"] for r in identify_language(df, {}).collect()} == {"und"}
+
+
+def test_copies_and_shared_beginnings_do_not_fill_a_sample(spark):
+    names = ["".join(chr(97 + int(d)) for d in f"{k:03}") * 3 for k in range(20)]
+    rows = [("xx", "same header " * 100 + f"{name} ends") for name in names for _ in range(300)]
+    sample = language_samples(spark.createDataFrame(rows, "lang string, text string"), F.lit(True))["xx"].decode()
+    assert all(sample.count(name) == 1 for name in names) and sample.count("same header") < 1000
