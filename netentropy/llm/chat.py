@@ -54,36 +54,47 @@ def format_turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def with_context(segments: DataFrame) -> DataFrame:
-    """``conv_id, turn_no, context, reply``: each example with its whole context written out."""
+def _written_out(segments: DataFrame) -> DataFrame:
+    """``segments`` with the ``context`` and ``reply`` of each example; other turns have null there."""
     earlier = Window.partitionBy("conv_id").orderBy("turn_no").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        segments.withColumn("before", F.array_join(F.collect_list("segment").over(earlier), ""))
-        .filter("loss_chars IS NOT NULL")
-        .select(
-            "conv_id", "turn_no",
-            F.concat("before", F.expr("substring(segment, 1, loss_from - 1)")).alias("context"),
-            F.expr("substring(segment, loss_from)").alias("reply"),
-        )
+    trained = F.col("loss_chars").isNotNull()
+    return segments.withColumn("before", F.array_join(F.collect_list("segment").over(earlier), "")).select(
+        "conv_id", "turn_no", "segment",
+        F.when(trained, F.concat("before", F.expr("substring(segment, 1, loss_from - 1)"))).alias("context"),
+        F.when(trained, F.expr("substring(segment, loss_from)")).alias("reply"),
     )
 
 
+def with_context(segments: DataFrame) -> DataFrame:
+    """``conv_id, turn_no, context, reply``: each example with its whole context written out."""
+    return _written_out(segments).filter("reply IS NOT NULL").drop("segment")
+
+
 def read_back(segments: DataFrame) -> DataFrame:
-    """What formatted conversations hold, one row each, for comparing them with their source.
+    """What the examples of formatted conversations hold, one row per conversation.
 
-    ``turns_sha256`` covers role, line feed, text and line feed of all turns as parsed from the
-    transcript, and ``loss_sha256`` all text that counts in the loss, both unescaped.
+    Every example is written out with its whole context. ``turns_sha256`` covers role, line feed,
+    text and line feed of all turns as parsed from the last example, which has all turns up to its
+    reply, and from the segments of the turns after it. ``loss_sha256`` covers the replies of all
+    examples, both unescaped. ``formatted_chars`` is the length of all examples together.
     """
-    reply = F.when(F.col("loss_chars").isNotNull(), unescape(F.expr("substring(segment, loss_from, loss_chars)")))
-    whole = segments.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("turn_no", "segment", reply.alias("reply")))).alias("parts")
+    replied = F.col("reply").isNotNull()
+    example = F.struct("turn_no", F.concat("context", "reply").alias("text"))
+    whole = _written_out(segments).groupBy("conv_id").agg(
+        F.max_by(example, F.when(replied, F.col("turn_no"))).alias("last"),
+        F.sort_array(F.collect_list(F.when(replied, F.struct("turn_no", "reply")))).alias("replies"),
+        F.sort_array(F.collect_list(F.when(~replied, F.struct("turn_no", "segment")))).alias("others"),
+        F.coalesce(F.sum(F.length("context").cast("bigint") + F.length("reply")), F.lit(0)).alias("formatted_chars"),
     )
+    after = F.filter("others", lambda t: t["turn_no"] > F.coalesce("last.turn_no", F.lit(0)))
+    reply = lambda r: unescape(r["reply"].substr(F.lit(1), F.length(r["reply"]) - len(END)))
     turn = r"(?s)^<\|(.*?)\|>\n(.*)$"
     part = lambda t, k: unescape(F.regexp_extract(t, turn, k))
     return whole.select(
         "conv_id",
-        F.array_join(F.col("parts.segment"), "").alias("transcript"),
-        F.array_join(F.col("parts.reply"), "").alias("loss"),
+        F.concat(F.coalesce("last.text", F.lit("")), F.array_join(F.transform(after, lambda t: t["segment"]), "")).alias("transcript"),
+        F.array_join(F.transform("replies", reply), "").alias("loss"),
+        "formatted_chars",
     ).withColumn("turns", F.split("transcript", END, -1)).select(
         "conv_id",
         (F.size("turns") - 1).cast("bigint").alias("n_turns"),
@@ -93,5 +104,5 @@ def read_back(segments: DataFrame) -> DataFrame:
         ), ""), 256).alias("turns_sha256"),
         F.length("loss").cast("bigint").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("transcript").cast("bigint").alias("formatted_chars"),
+        "formatted_chars",
     )

@@ -28,6 +28,7 @@ def test_each_reply_is_an_example_with_all_earlier_turns(spark):
     got = [(r["context"], r["reply"]) for r in with_context(segments).orderBy("turn_no").collect()]
     head = "<|system|>\ns</s>\n<|user|>\nu</s>\n<|assistant|>\n"
     assert got == [(head, "a</s>\n"), (head + "a</s>\n<|user|>\nv</s>\n<|assistant|>\n", "b</s>\n")]
+    assert read_back(segments).first()["formatted_chars"] == sum(len(c) + len(r) for c, r in got)
     last = segments.filter("turn_no = 5").first()
     assert last["context_chars"] + last["loss_from"] - 1 == len(got[1][0])
 
