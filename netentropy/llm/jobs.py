@@ -9,9 +9,11 @@ from netentropy.llm.contamination import contaminated
 from netentropy.llm.context_mixing import score_texts
 from netentropy.llm.inner_product import top_inner_products
 from netentropy.llm.language import identify_language, language_samples
+from netentropy.llm.lexical_search import rank_documents
 from netentropy.llm.mixing import mix_sources
 from netentropy.llm.near_duplicates import near_duplicates
 from netentropy.llm.quality import GradeModel, grade_texts, train_grades
+from netentropy.llm.simhash import similar_fingerprints
 from netentropy.llm.suffix_arrays import remove_repeats
 from netentropy.llm.suffix_trees import keep_first_passages
 from netentropy.sources.tables import read_table
@@ -91,3 +93,13 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = fold(10) == 0
     return score_texts(docs, docs.filter(~held_out)).withColumn("held_out", held_out)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that fit the terms of each benchmark item best."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)
+
+
+def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of three-word shingles, and the groups of documents within two bits."""
+    return similar_fingerprints(read_table(spark, folder, "documents"), shingle_words=3, reach=2)
