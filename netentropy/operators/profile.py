@@ -113,20 +113,22 @@ def feature_rows(
     features: list[str] | None = None,
     size_width: int = 100,
     src_col: str = "src_ip",
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """``*by, feature, value, bytes``: one row per packet and feature of its direction.
 
     ``feature`` holds the feature's code (see :func:`feature_name`).
     The first feature row of each packet carries its byte size, so the rows of the first
     feature of each direction count every packet once. A direction with no requested
-    feature gets one marker row per packet, so one-sided buckets keep their row.
+    feature gets one marker row per packet, so one-sided buckets keep their row. ``keep`` names
+    further columns to copy.
     """
     features = PROFILE_FEATURES if features is None else features
     out, inb = _split(features)
     outbound = F.array(*_direction_structs(out, OUTBOUND_FEATURES, _OUT_MARKER, size_width))
     inbound = F.array(*_direction_structs(inb, INBOUND_FEATURES, _IN_MARKER, size_width))
     pairs = F.when(is_outbound(host, src_col), outbound).otherwise(inbound)
-    return df.select(*by, F.inline(pairs))
+    return df.select(*by, *(keep or []), F.inline(pairs))
 
 
 def value_histograms(
@@ -135,15 +137,18 @@ def value_histograms(
     by: list[str] | None = None,
     features: list[str] | None = None,
     size_width: int = 100,
+    last: str | None = None,
 ) -> DataFrame:
     """``*by, feature, value, n, bytes``: packets per distinct value of each feature.
 
-    ``feature`` holds codes; :func:`named_histograms` gives the names.
+    ``feature`` holds codes; :func:`named_histograms` gives the names. ``last`` names a column
+    whose greatest value is kept too.
     """
     by = ["bucket"] if by is None else list(by)
-    rows = feature_rows(df, host, by, features, size_width)
+    last_value = [last] if last else []
+    rows = feature_rows(df, host, by, features, size_width, keep=last_value)
     return rows.groupBy(*by, "feature", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes")
+        F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"), *(F.max(c).alias(c) for c in last_value)
     )
 
 
@@ -156,7 +161,7 @@ def named_histograms(hist: DataFrame) -> DataFrame:
 
 
 def profile_from_histograms(
-    hist: DataFrame, by: list[str], features: list[str] | None = None
+    hist: DataFrame, by: list[str], features: list[str] | None = None, last: str | None = None
 ) -> DataFrame:
     """Folds histograms into ``*by, bytes, packets, out_packets, in_packets, <entropies>``."""
     features = PROFILE_FEATURES if features is None else features
@@ -174,9 +179,10 @@ def profile_from_histograms(
         code = FEATURE_CODES[name]
         aggs.append(F.sum(F.when(feature == code, n * F.log(n))).alias(f"_s_{name}"))
         aggs.append(F.count(F.when(feature == code, F.lit(1))).alias(f"_d_{name}"))
-    folded = hist.groupBy(*by).agg(*aggs)
+    last_value = [last] if last else []
+    folded = hist.groupBy(*by).agg(*aggs, *(F.max(c).alias(c) for c in last_value))
     cols = [
-        *[F.col(c) for c in by],
+        *[F.col(c) for c in [*by, *last_value]],
         F.col("bytes"),
         (F.col("out_packets") + F.col("in_packets")).alias("packets"),
         F.col("out_packets"),
@@ -204,12 +210,17 @@ def traffic_profile(
 
 
 def entropy_profile(
-    df: DataFrame, host: str | Column, by: list[str] | None = None, size_width: int = 100
+    df: DataFrame, host: str | Column, by: list[str] | None = None, size_width: int = 100,
+    last: str | None = None,
 ) -> DataFrame:
-    """``*by, bytes, packets`` and the eight entropies, in the standard column order."""
+    """``*by, bytes, packets`` and the eight entropies, in the standard column order.
+
+    With ``last``, the greatest value of that column in each group follows the group's keys.
+    """
     by = ["bucket"] if by is None else list(by)
-    prof = traffic_profile(df, host, by, PROFILE_FEATURES, size_width)
-    return prof.select(*by, "bytes", "packets", *PROFILE_FEATURES)
+    hist = value_histograms(df, host, by, PROFILE_FEATURES, size_width, last)
+    prof = profile_from_histograms(hist, by, PROFILE_FEATURES, last)
+    return prof.select(*by, *([last] if last else []), "bytes", "packets", *PROFILE_FEATURES)
 
 
 def outbound_entropy(

@@ -6,6 +6,7 @@ from netentropy.sources.logs import (
     parse_log_lines,
     quarantine_lines,
     read_log_files,
+    read_numbered_lines,
     read_packet_log,
 )
 from netentropy.sources.sinks import JdbcStore, TableStore, derby_url
@@ -20,6 +21,7 @@ __all__ = [
     "parse_log_lines",
     "quarantine_lines",
     "read_log_files",
+    "read_numbered_lines",
     "read_packet_log",
     "read_table",
     "stream_table",

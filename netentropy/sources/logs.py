@@ -8,10 +8,11 @@ line is rejected with a reason: ``short`` below seven fields, else ``bad_size``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netentropy.functions.text import is_long_text, java_trim
+from netentropy.session import reliable_checkpoint
 
 # The seven positional fields of a log line, in order.
 FIELD_NAMES = ["bucket", "src_ip", "dst_ip", "src_port", "dst_port", "tcp_flag", "bytes"]
@@ -107,7 +108,7 @@ def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw lines of tab-separated log files, one row per line, with the file path.
 
     Text is read as-is: no header handling, quoting or schema inference, so every line can be
-    classified. ``line_no`` is not produced; files are split by Spark for parallel reads.
+    classified. :func:`read_numbered_lines` also says where in its file a line stands.
     """
     df = spark.read.text(paths)
     return df.select(
@@ -115,6 +116,32 @@ def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw lines of log files with their place: ``file_name, line_no, line`` and, in front, the
+    columns that folder names such as ``capture_id=7`` give.
+
+    A line ends at a line feed only, and lines count from 1 in each file. Large files are read in
+    several pieces at once. A piece doesn't know how many lines stand before it, so all lines are
+    written below the checkpoint folder with their place inside their piece, and the pieces' sizes,
+    one row for each, tell the rest.
+    """
+    files = spark.read.option("lineSep", "\n").text(paths)
+    extra = [c for c in files.columns if c != "value"]
+    lines = reliable_checkpoint(files.select(
+        *extra,
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_piece"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("value").alias("line"),
+    ))
+    pieces = lines.groupBy("file_name", "_piece").agg(F.min("_at").alias("_first"), F.count("_at").alias("_lines"))
+    before = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_piece")) - F.col("_lines")
+    offsets = pieces.select("file_name", "_piece", (before - F.col("_first") + 1).alias("_offset"))
+    return lines.join(reliable_checkpoint(offsets), ["file_name", "_piece"]).select(
+        *extra, "file_name", (F.col("_at") + F.col("_offset")).alias("line_no"), "line"
+    )
+
+
 def read_packet_log(spark: SparkSession, paths: str | list[str], on_bad: str = "fail") -> DataFrame:
     """Typed packets of tab-separated log files: ``file_name`` and the seven fields.
 

@@ -52,6 +52,13 @@ def append_batch(df: DataFrame, root: str, batch: int) -> None:
         df.write.parquet(f"{root.rstrip('/')}/batch={batch}/attempt={uuid.uuid4().hex}")
 
 
+def read_batch_before(spark: SparkSession, root: str, batch: int) -> DataFrame | None:
+    """The newest complete batch with a number below ``batch``; None if there is none."""
+    numbers = {int(f.split("/batch=")[-1].split("/")[0]): f for f in _batch_attempts(spark, root)}
+    earlier = [n for n in numbers if n < batch]
+    return spark.read.parquet(numbers[max(earlier)]) if earlier else None
+
+
 def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
     """All complete batches with their number in ``batch``; None before the first."""
     folders = _batch_attempts(spark, root)
