@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from netentropy.functions.labels import bucket_start
 from netentropy.functions.text import size_class
 from netentropy.operators import approx as AP
+from netentropy.operators import frequent as FV
 from netentropy.operators import hosts as H
 from netentropy.operators import packets as P
 from netentropy.operators import profile as PR
 from netentropy.operators import runs as R
+from netentropy.operators.moments import component_turns, moments
 from netentropy.operators.pca import (
     PCA_FEATURES,
     components_frame,
@@ -28,13 +30,17 @@ from netentropy.operators.pca import (
     fit_components_by,
 )
 from netentropy.operators.ranking import rank_by_score
+from netentropy.operators.rolling import rolling_profile
+from netentropy.operators.sessions import client_sessions as _client_sessions
 from netentropy.plans import detect as D
 from netentropy.plans import reports as RP
 from netentropy.plans.archive import archive_lines, quarantine_to
-from netentropy.plans.explain import frequent_values
+from netentropy.plans.explain import frequent_values as _frequent_in_buckets
+from netentropy.plans.network import network_anomalies
+from netentropy.plans.residual import residual_anomalies
 from netentropy.plans.upsert import dedup_volume_reports
 from netentropy.session import reliable_checkpoint, scratch_path
-from netentropy.sources.logs import parse_log_lines
+from netentropy.sources.logs import parse_log_lines, read_numbered_lines
 from netentropy.sources.sinks import JdbcStore, TableStore
 from netentropy.sources.tables import read_table
 from netentropy.sources.versions import read_version, write_version
@@ -53,8 +59,12 @@ def _packets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _host_packets(spark: SparkSession, folder: str) -> DataFrame:
+    return _with_hosts(spark, folder, _packets(spark, folder))
+
+
+def _with_hosts(spark: SparkSession, folder: str, packets: DataFrame) -> DataFrame:
     return H.attach_hosts(
-        _packets(spark, folder),
+        packets,
         read_table(spark, folder, "captures"),
         read_table(spark, folder, "monitored_hosts"),
     )
@@ -191,10 +201,15 @@ def entropy_profile_per_host(spark, folder):
 
 def entropy_profile_by_runs(spark, folder):
     """The profile with buckets as runs of one label per capture in arrival order."""
-    df = R.assign_runs(_host_packets(spark, folder), ["capture_id"])
+    df = _with_hosts(spark, folder, R.assign_runs(_packets(spark, folder), ["capture_id"]))
     return PR.entropy_profile(df, F.col("host_address"), ["capture_id", "run_start", "bucket"])
 
 
+def rolling_entropy_profile(spark, folder, host=PRIMARY_HOST, seconds=60):
+    """The profile of the last minute at every second that has packets."""
+    return rolling_profile(_packets(spark, folder), host, seconds)
+
+
 def inbound_entropy_report_per_host(spark, folder):
     """The entropyTime report of every monitored host, without each host's open bucket."""
     closed = D.closed_profile(
@@ -252,7 +267,7 @@ def top_anomalies(spark, folder, host=PRIMARY_HOST, k=5):
 def explain_top_anomalies(spark, folder, host=PRIMARY_HOST, k=5, places=3):
     """The most frequent addresses, ports and sizes in the k most unusual buckets."""
     packets = _packets(spark, folder)
-    return frequent_values(packets, host, reliable_checkpoint(D.detect(packets, host, k=k).top), places)
+    return _frequent_in_buckets(packets, host, reliable_checkpoint(D.detect(packets, host, k=k).top), places)
 
 
 def score_new_traffic(spark, folder, host=PRIMARY_HOST, since=NEW_SINCE, model=None):
@@ -268,6 +283,31 @@ def score_new_traffic(spark, folder, host=PRIMARY_HOST, since=NEW_SINCE, model=N
     return scored.select("bucket", "pca_d1", "pca_d2", "score")
 
 
+def detect_residual_anomalies(spark, folder, host=PRIMARY_HOST):
+    """Every closed bucket in which the usual relation between the five entropies breaks."""
+    return residual_anomalies(reliable_checkpoint(D.closed_profile(_packets(spark, folder), host)))
+
+
+def component_drift(spark, folder, host=PRIMARY_HOST, model=None):
+    """How far each hour's two components have turned from those of all earlier hours.
+
+    Hours are summed up in one stored row each (a new version of the table at ``model``), and every
+    fit is made from these rows."""
+    closed = D.closed_profile(_packets(spark, folder), host)
+    model = model or scratch_path(spark, "hourly-moments")
+    write_version(moments(closed.withColumn("hour", F.substring("bucket", 1, 13)), by=["hour"]), model)
+    return component_turns(read_version(spark, model), "hour").toDF(
+        "hour", "buckets", "eigenvalue_1", "eigenvalue_2", "turn"
+    )
+
+
+def detect_network_anomalies(spark, folder, k=5):
+    """The minutes in which all monitored hosts together behave most unusually."""
+    minutes = P.with_time_bucket(_host_packets(spark, folder), 60)
+    profile = reliable_checkpoint(PR.entropy_profile(minutes, F.col("host_address"), ["host_id", "bucket"]))
+    return network_anomalies(P.drop_greatest(profile), k)
+
+
 def pca_fit_per_host(spark, folder):
     """Two components per monitored host with at least three closed buckets."""
     closed = D.closed_profile(
@@ -356,7 +396,7 @@ def detect_anomalies_per_host(spark, folder, k=5):
 
 def detect_anomalies_per_capture(spark, folder, k=5):
     """One detection per capture with buckets as runs in arrival order; top k of each."""
-    df = R.assign_runs(_host_packets(spark, folder), ["capture_id"])
+    df = _with_hosts(spark, folder, R.assign_runs(_packets(spark, folder), ["capture_id"]))
     result = D.detect_by(
         df, ["capture_id"], F.col("host_address"), k=k, label="run_start", extra_keys=["bucket"]
     )
@@ -430,6 +470,40 @@ def entropy_profile_from_lines(spark, folder, host=PRIMARY_HOST, quarantine=None
     return PR.entropy_profile(parse_log_lines(lines, keep=LINE_KEYS), host)
 
 
+def profile_log_files(spark, folder, logs, quarantine=None):
+    """The profile of every run of equal labels in raw log files, read in file order.
+
+    ``logs`` holds one file per capture in folders named ``capture_id=<id>``. Bad lines go to a
+    quarantine table with their file and line number and never split a run. ``run_start`` and
+    ``run_end`` are the numbers of a run's first and last good line."""
+    lines = read_numbered_lines(spark, logs)
+    quarantine_to(lines, quarantine or TableStore(scratch_path(spark, "quarantine")), ["file_name", "line_no"])
+    packets = parse_log_lines(lines, keep=["capture_id", "line_no"])
+    runs = _with_hosts(spark, folder, R.assign_runs(packets, ["capture_id"], "line_no"))
+    profile = PR.entropy_profile(
+        runs, F.col("host_address"), ["capture_id", "run_start", "bucket"], last="line_no"
+    ).withColumnRenamed("line_no", "run_end")
+    return profile.select(
+        F.col("capture_id").cast("bigint").alias("capture_id"), "run_start", "run_end", "bucket", "bytes", "packets",
+        *PR.PROFILE_FEATURES,
+    )
+
+
+# ---------------------------------------------------------------- clients and frequent values
+
+
+def client_sessions(spark, folder, gap_seconds=60):
+    """Sessions between each client and monitored host, over all captures of that host."""
+    return _client_sessions(_host_packets(spark, folder), F.col("host_address"), gap_seconds)
+
+
+def frequent_values(spark, folder, host=PRIMARY_HOST, store=None):
+    """Each hour's most frequent addresses and ports, from one stored summary per minute and feature."""
+    store = store or scratch_path(spark, "value-summaries")
+    write_version(FV.summarise_values(_packets(spark, folder), host), store)
+    return FV.frequent_values(read_version(spark, store))
+
+
 # ---------------------------------------------------------------- stored volume reports
 
 

@@ -101,12 +101,13 @@ def detect(
 
 
 def detect_profile(
-    closed: DataFrame, k: int = 5, label: str = "bucket", features: list[str] | None = None
+    closed: DataFrame, k: int = 5, label: str = "bucket", features: list[str] | None = None, fit: tuple | None = None
 ) -> Detection:
     """The detection over profile rows of closed buckets (for example, windows a stream has
-    already closed). ``closed`` is read several times, so it should be materialised."""
+    already closed). ``closed`` is read several times, so it should be materialised. ``fit`` is a
+    fit ``(eigenvalues, loadings, n)`` made before, for example from stored summaries."""
     features = PCA_FEATURES if features is None else list(features)
-    values, vectors, n = fit_components(closed, features, with_count=True)
+    values, vectors, n = fit or fit_components(closed, features, with_count=True)
     scored = with_score(project(closed, vectors, features))
     top = top_anomalies(scored.select(label, "pca_d1", "pca_d2", "score"), k, label=label)
     return Detection(closed, values, vectors, scored, top, label, tuple(features), n, k)

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netentropy.operators import hosts as H
+from netentropy.operators.moments import fit_moments, merge_moments, moments
 from netentropy.operators.pca import PcaError
 from netentropy.operators.profile import PROFILE_FEATURES
 from netentropy.plans.detect import detect_profile
-from netentropy.plans.reports import REPORT_TABLES
+from netentropy.plans.reports import REPORT_TABLES, report_top
 from netentropy.plans.upsert import upsert_volume_table
 from netentropy.session import reliable_checkpoint, scratch_path
 from netentropy.sources.logs import archive_rows, parse_log_lines, quarantine_lines
@@ -26,6 +27,7 @@ from netentropy.streaming.profile import (
 )
 from netentropy.streaming.profile import stream_profile, stream_volume
 from netentropy.streaming.runner import run_available
+from netentropy.streaming.runs import run_batches
 
 PRIMARY_HOST = "10.20.0.5"
 DELAY = "10 minutes"
@@ -183,18 +185,31 @@ def _detection(closed: DataFrame, k: int, least: int):
         return None
 
 
+def stored_detection(spark, root: str, k: int = 5):
+    """The detection over all stored windows, fitted on the stored summaries of their batches alone.
+    None while there are too few windows or all are alike, since later ones may still differ."""
+    summary = merge_moments(read_batches(spark, f"{root}/moments"))
+    try:
+        fit = fit_moments(summary)
+    except PcaError:
+        return None
+    return detect_profile(read_batches(spark, f"{root}/profile").drop("batch"), k, fit=fit)
+
+
 def detection_batches(root: str, k: int = 5):
-    """A ``foreachBatch`` function that stores each batch's closed windows and refreshes the
-    top buckets over every window stored so far. Each batch is added once under its own id, so a
-    replay completes what a failed write left out and changes nothing else."""
+    """A ``foreachBatch`` function that stores each batch's closed windows with a one-row summary and
+    refreshes the top buckets over every window stored so far. Each batch is added once under its own
+    id, so a replay completes what a failed write left out and changes nothing else. What is stored
+    grows with the windows: of a refresh, only the ``k`` top buckets are kept."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         append_batch(batch, f"{root}/profile", batch_id)
-        profile = read_batches(spark, f"{root}/profile").drop("batch")
-        result = _detection(reliable_checkpoint(profile), k, least=2)
-        for name, table in (result.reports() if result else {}).items():
-            append_batch(table, f"{root}/{name}", batch_id)
+        windows = read_batches(spark, f"{root}/profile").filter(F.col("batch") == batch_id)
+        append_batch(moments(windows), f"{root}/moments", batch_id)
+        result = stored_detection(spark, root, k)
+        if result:
+            append_batch(report_top(result.top), f"{root}/topx", batch_id)
 
     return refresh
 
@@ -207,10 +222,29 @@ def stream_detect_anomalies(spark, folder, host=PRIMARY_HOST, delay=DELAY, root=
     q = stream_profile(_packets_stream(spark, folder), host, 1, delay)
     for _ in range(2):
         run_available(q, f"{root}/_checkpoint", foreach_batch=detection_batches(root, k))
-    profile = read_batches(spark, f"{root}/profile").drop("batch")
-    return detect_profile(reliable_checkpoint(profile), k).top.select(
-        "rank", "bucket", "pca_d1", "pca_d2", "score"
-    )
+    result = stored_detection(spark, root, k)
+    if result is None:
+        raise PcaError("the stream has closed too few different windows to compare them")
+    return result.top.select("rank", "bucket", "pca_d1", "pca_d2", "score")
+
+
+def take_in_runs(spark, folder, packets, root) -> DataFrame:
+    """Takes in the packets that have arrived and returns all runs closed so far with their profile.
+
+    Hosts come from the static tables in ``folder``. Called again after a stop, it goes on from its
+    checkpoint, even in the middle of a run."""
+    captures, hosts = (read_table(spark, folder, name) for name in ("captures", "monitored_hosts"))
+    take = run_batches(root, lambda rows: H.attach_hosts(rows, captures, hosts), F.col("host_address"))
+    run_available(packets, f"{root}/_checkpoint", foreach_batch=take)
+    return read_batches(spark, f"{root}/closed").drop("batch")
+
+
+def stream_profile_by_runs(spark, folder, root=None):
+    """The profile of every run of equal labels in a capture, once the capture has moved on."""
+    root = _root(spark, "stream-runs", root)
+    for _ in range(2):
+        closed = take_in_runs(spark, folder, _packets_stream(spark, folder), root)
+    return closed
 
 
 TOP_SCHEMA = "batch_id bigint, rank int, bucket string, pca_d1 double, pca_d2 double, score double"
@@ -246,6 +280,7 @@ __all__ = [
     "profile_stream",
     "refresh_top",
     "refreshed_tops",
+    "take_in_runs",
     "volume_stream",
     "PROFILE_FEATURES",
     "detection_batches",
@@ -256,6 +291,7 @@ __all__ = [
     "stream_entropy_report_sink",
     "stream_late_packets",
     "stream_log_scan",
+    "stream_profile_by_runs",
     "stream_profile_per_host",
     "stream_raw_archive",
     "stream_traffic_volume",
