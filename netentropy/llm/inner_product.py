@@ -51,29 +51,32 @@ class Block:
 
     def __init__(self, ids: np.ndarray, values: np.ndarray, turn: np.ndarray, k: int):
         order = np.argsort(-(values.astype(float) ** 2).sum(axis=1), kind="stable")
-        self.ids, self.values, self.turn, self.k = ids[order], values[order].astype(float), turn, k
+        self.ids, self.values, self.turn, self.k = ids[order], values[order], turn, k
         self.lead = max(1, values.shape[1] // 4)
-        turned = self.values @ turn
+        turned = self.values.astype(float) @ turn
+        self.length = np.linalg.norm(turned, axis=1)
         self.first = turned[:, : self.lead]
         self.rest = np.linalg.norm(turned[:, self.lead :], axis=1)
 
     def search(self, own: np.ndarray, queries: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, ...]:
         """``(query row, vec_id, score)`` of up to k best per query among scores of ``least`` or more.
 
-        Scores are whole numbers far below 2**53, so products in floating point are exact.
+        Bounds are in floating point, and scores are added up as whole numbers.
         """
-        queries, least = queries.astype(float), least.copy()
-        turned = queries @ self.turn
+        least = least.copy()
+        turned = queries.astype(float) @ self.turn
+        length = np.linalg.norm(turned, axis=1)
         rest = np.linalg.norm(turned[:, self.lead :], axis=1)
         kept = [np.zeros(0, np.int64)] * 3
         for k in range(0, len(self.ids), 1024):
             part = slice(k, k + 1024)
             bound = turned[:, : self.lead] @ self.first[part].T + rest[:, None] * self.rest[part]
-            # The slack covers rounding in the rotated sums.
-            q, v = np.nonzero((bound * (1 + 1e-9) + 1 >= least[:, None]) & (self.ids[part] != own[:, None]))
+            # The slack covers rounding in the rotated sums, whose terms can be far larger than the sum.
+            slack = 1 + 1e-12 * length * self.length[part].max()
+            q, v = np.nonzero((bound + slack[:, None] >= least[:, None]) & (self.ids[part] != own[:, None]))
             if not len(q):
                 continue
-            score = np.einsum("ij,ij->i", queries[q], self.values[part][v]).astype(np.int64)
+            score = np.einsum("ij,ij->i", queries[q], self.values[part][v])
             good = score >= least[q]
             found = (q[good], self.ids[part][v[good]], score[good])
             q, ids, score = (np.concatenate(x) for x in zip(kept, found))
@@ -95,7 +98,7 @@ def _first_scores(head: tuple, turn: np.ndarray, k: int, tops: np.ndarray):
             if not len(batch):
                 continue
             own, values = batch.column(0).to_numpy(), _matrix(batch.column(1))
-            least = np.full(len(own), np.iinfo(np.int64).min // 2, float)
+            least = np.full(len(own), np.iinfo(np.int64).min)
             for at in range(0, len(own), TILE):
                 tile = slice(at, at + TILE)
                 q, _, score = longest.search(own[tile], values[tile], least[tile])
@@ -144,20 +147,21 @@ def _visit(turn: np.ndarray, k: int):
 def top_inner_products(vectors: DataFrame, queries: Column, k: int = 10) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` largest inner products.
 
-    ``vectors`` has ``vec_id`` and ``values``, whole numbers (int) of one length; rows for which
-    ``queries`` holds are the queries, and every vector is a candidate but for those with the
-    query's own id. Ties go to the smaller ``vec_id``; with fewer candidates there are fewer rows.
-    Null vectors and those with a null inside take no part; vectors of another length than the
-    longest are padded with zeros. An empty table gives no rows.
+    ``vectors`` has ``vec_id`` and ``values``, whole numbers of one length; rows for which
+    ``queries`` holds are the queries, and every vector is a candidate but for the query's own.
+    Ties go to the smaller ``vec_id``; with fewer candidates there are fewer rows. Null vectors and
+    those with a null inside take no part; vectors of another length than the longest are padded
+    with zeros. Of several rows with one id, the vector that comes first in order counts, once.
+    An empty table gives no rows. Scores are exact as long as they fit 64 bits.
     """
     spark = vectors.sparkSession
-    usable = vectors.select(F.col("vec_id").cast("bigint"), "values").filter(
+    usable = vectors.select(F.col("vec_id").cast("bigint"), F.col("values").cast("array<bigint>")).filter(
         "vec_id IS NOT NULL AND values IS NOT NULL AND NOT exists(values, x -> x IS NULL)"
-    )
+    ).groupBy("vec_id").agg(F.min("values").alias("values"))
     n, dims = usable.agg(F.count("vec_id"), F.max(F.size("values"))).first()
     dims = max(dims or 1, 1)
-    padded = F.concat("values", F.array_repeat(F.lit(0), F.lit(dims) - F.size("values")))
-    length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    padded = F.concat("values", F.array_repeat(F.lit(0).cast("bigint"), F.lit(dims) - F.size("values")))
+    length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     ordered = usable.withColumn("values", padded).withColumn("length", length).repartitionByRange(
         max(1, -(-n // BLOCK)), F.desc("length"), "vec_id"
     )
@@ -165,18 +169,18 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 10) -> Data
     turn = rotation(laid, dims)
     tops = np.array([r["top"] for r in laid.groupBy("block").agg(F.max("length").alias("top")).orderBy("block").collect()])
     longest = laid.orderBy(F.desc("length"), "vec_id").limit(HEAD).select("vec_id", "values").collect()
-    head = (np.array([r[0] for r in longest], np.int64), np.array([r[1] for r in longest], np.int32).reshape(-1, dims))
+    head = (np.array([r[0] for r in longest], np.int64), np.array([r[1] for r in longest], np.int64).reshape(-1, dims))
 
     asked = laid.filter(queries).select("vec_id", "values").repartition(spark.sparkContext.defaultParallelism)
     asked = reliable_checkpoint(asked.mapInArrow(
-        _first_scores(head, turn, k, tops), "vec_id bigint, values array<int>, least double, reach int"
+        _first_scores(head, turn, k, tops), "vec_id bigint, values array<bigint>, least bigint, reach int"
     ))
     # Blocks are numbered by descending length, so a query visits the first ``reach`` of them.
     blocks = F.sequence(F.lit(0), F.col("reach") - 1)
     visits = asked.filter("reach > 0").select(
         F.explode(blocks).alias("block"), F.lit(True).alias("asks"), "vec_id", "values", "least"
     )
-    rows = laid.select("block", F.lit(False).alias("asks"), "vec_id", "values", F.lit(0.0).alias("least")).union(visits)
+    rows = laid.select("block", F.lit(False).alias("asks"), "vec_id", "values", F.lit(0).cast("bigint").alias("least")).union(visits)
     found = (
         rows.repartition(max(1, len(tops)), "block").sortWithinPartitions("block", "asks")
         .mapInArrow(_visit(turn, k), "query_id bigint, vec_id bigint, score bigint")
