@@ -3,11 +3,14 @@
 An item of n bytes that stands in a document with at most e edits keeps at least
 ``n + 1 - q * (e + 1)`` of its q-grams there, all on diagonals at most e apart. So shared q-grams
 are counted in overlapping bands of diagonals, and only bands that reach the bound are aligned.
+Short items are easily found by chance once edits are allowed, so they have to stand there as they
+are, between word boundaries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +20,19 @@ from pyspark.sql import functions as F
 from netentropy.llm.tokens import pieces
 
 Q = 8
-#: All benchmark items together; they are sent to every task.
-MAX_BENCHMARK_BYTES = 64 << 20
+#: Items below the first length say too little to look for, and those below the second must match exactly.
+LEAST_BYTES = 10
+EXACT_BELOW = 40
+#: Bytes of items that one scan looks for. Their index takes some 40 times as much in every task.
+SCAN_BYTES = 4 << 20
 _FILTER_BITS = 22
 
 #: A-Z as a-z, and every space character as a space.
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
 _PLAIN[9:14] = 32
+_IN_WORD = np.zeros(256, bool)
+_IN_WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -48,8 +56,7 @@ class Items:
         self.ids = np.array(ids, np.int64)
         self.bytes = [_PLAIN[np.frombuffer(t.encode(), np.uint8)] for t in texts]
         self.sizes = np.array([len(b) for b in self.bytes], np.int64)
-        # As many edits as the share allows and the lemma can tell from chance.
-        self.edits = np.maximum(0, np.minimum((self.sizes * edit_share).astype(np.int64), (self.sizes + 1) // Q - 2))
+        self.edits = np.where(self.sizes < EXACT_BELOW, 0, (self.sizes * edit_share + 1e-9).astype(np.int64))
         self.least = np.maximum(1, self.sizes + 1 - Q * (self.edits + 1))
         grams = [_grams(b) for b in self.bytes]
         owner = np.repeat(np.arange(len(ids)), [len(g) for g in grams])
@@ -99,6 +106,18 @@ class Items:
             yield t, i, low, low + 2 * int(self.edits[i]) + 1
 
 
+def find_exact(item: bytes, text: bytes, whole_words: bool) -> int:
+    """Where ``item`` first stands in ``text``, on request only between word boundaries; -1 if nowhere."""
+    at = text.find(item)
+    while whole_words and at >= 0:
+        end = at + len(item)
+        inside = at > 0 and _IN_WORD[text[at - 1]] and _IN_WORD[item[0]]
+        if not inside and not (end < len(text) and _IN_WORD[text[end]] and _IN_WORD[item[-1]]):
+            break
+        at = text.find(item, at + 1)
+    return at
+
+
 def align(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int, int]:
     """Fewest edits between ``item`` and a stretch of ``text``, with the stretch's bounds.
 
@@ -141,7 +160,9 @@ def matches(items: Items, column: pa.Array) -> list[tuple[int, int, int, int, in
             if best.get((t, i), (1,))[0] == 0:
                 continue
             text, item = plain[bounds[t] : bounds[t + 1]], items.bytes[i]
-            at = text.tobytes().find(item.tobytes())
+            at = find_exact(item.tobytes(), text.tobytes(), len(item) < EXACT_BELOW)
+            if at < 0 and len(item) < EXACT_BELOW:
+                continue
             found = (0, at, at + len(item)) if at >= 0 else align(item, text, low, high)
             if found[0] <= items.edits[i]:
                 best[t, i] = min(best.get((t, i), found), found)
@@ -149,33 +170,19 @@ def matches(items: Items, column: pa.Array) -> list[tuple[int, int, int, int, in
     return rows
 
 
-def benchmark_items(benchmark: DataFrame, edit_share: float = 0.1, least_bytes: int = 40) -> Items:
-    """The items to look for, after a check that all of them fit ``MAX_BENCHMARK_BYTES``.
-
-    Items that are null or shorter than ``least_bytes`` are left out, as chance would find them.
-    """
+def benchmark_items(benchmark: DataFrame, edit_share: float = 0.1) -> Iterator[Items]:
+    """The items to look for, in groups of about ``SCAN_BYTES`` for a scan each."""
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).filter(
-        F.col("item_id").isNotNull() & (F.octet_length("text") >= least_bytes)
+        F.col("item_id").isNotNull() & (F.octet_length("text") >= LEAST_BYTES)
     )
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if total > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {total} bytes; split it into parts of at most {MAX_BENCHMARK_BYTES}")
-    rows = items.collect()
-    return Items([r[0] for r in rows], [r[1] for r in rows], edit_share)
-
-
-def contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1, least_bytes: int = 40) -> DataFrame:
-    """``doc_id, item_id, edits, start_byte, end_byte`` for each benchmark item in a document.
-
-    An item counts when some stretch of the document equals it after at most ``edit_share`` of
-    its bytes are inserted, dropped or changed; case (A-Z) and the kind of space don't matter.
-    The stretch with the fewest edits is returned, the first one of equals. Equal items are each
-    reported. Null and empty documents have no matches. Other columns are ignored.
+    groups = max(1, -(-total // SCAN_BYTES))
+    for group in range(groups):
+        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).collect()
+        yield Items([r[0] for r in rows], [r[1] for r in rows], edit_share)
 
-    The benchmark goes to every task; documents are read once and never shuffled.
-    """
-    items = docs.sparkSession.sparkContext.broadcast(benchmark_items(benchmark, edit_share, least_bytes))
 
+def _find(items):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if rows := matches(items.value, batch.column(1)):
@@ -185,20 +192,44 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1,
                     [batch.column(0).take(row), *found], ["doc_id", "item_id", "edits", "start_byte", "end_byte"]
                 )
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        find, "doc_id bigint, item_id bigint, edits int, start_byte bigint, end_byte bigint"
+    return find
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
+    """``doc_id, item_id, edits, start_byte, end_byte`` for each benchmark item in a document.
+
+    An item counts when some stretch of the document equals it after at most ``edit_share`` of
+    its bytes are inserted, dropped or changed; case (A-Z) and the kind of space don't matter.
+    An item below ``EXACT_BELOW`` bytes must be there without edits and not begin or end inside a
+    word, and one that is null or below ``LEAST_BYTES`` is not looked for. The stretch with the
+    fewest edits is returned, the first one of equals. Equal items are each reported. Null and empty
+    documents have no matches. A document that stands twice is reported twice. Other columns are
+    ignored.
+
+    Items go to every task; documents are never shuffled, and read once per ``SCAN_BYTES`` of items.
+    """
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    context = docs.sparkSession.sparkContext
+    scans = (
+        texts.mapInArrow(_find(context.broadcast(items)), "doc_id bigint, item_id bigint, edits int, start_byte bigint, end_byte bigint")
+        for items in benchmark_items(benchmark, edit_share)
     )
+    return reduce(DataFrame.union, scans)
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
     """The rows of ``docs`` in which ``contaminated`` finds no item, with all their columns."""
-    items = docs.sparkSession.sparkContext.broadcast(benchmark_items(benchmark, edit_share))
     text = docs.columns.index("text")
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = np.ones(len(batch), bool)
-            keep[[row for row, *_ in matches(items.value, batch.column(text))]] = False
-            yield batch.filter(pa.array(keep))
+    def clean(items):
+        def keep_clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = np.ones(len(batch), bool)
+                keep[[row for row, *_ in matches(items.value, batch.column(text))]] = False
+                yield batch.filter(pa.array(keep))
+
+        return keep_clean
 
-    return docs.mapInArrow(clean, docs.schema)
+    for items in benchmark_items(benchmark, edit_share):
+        docs = docs.mapInArrow(clean(docs.sparkSession.sparkContext.broadcast(items)), docs.schema)
+    return docs

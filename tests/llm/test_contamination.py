@@ -1,5 +1,6 @@
 import os
 import random
+import re
 
 from netentropy.llm.contamination import contaminated
 from netentropy.llm.jobs import contaminated_documents
@@ -59,3 +60,31 @@ def test_every_exact_passage_is_found_and_empty_tables_give_none(spark, sf001):
     some = spark.createDataFrame([(1, "a" * 100)], "item_id int, text string")
     assert contaminated(none, some).count() == 0
     assert contaminated(some.withColumnRenamed("item_id", "doc_id"), some.limit(0)).count() == 0
+
+
+def stands_alone(item, text):
+    """Whether the item is in the text, neither beginning nor ending inside a word."""
+    return re.search(r"(?<![a-z0-9])" * item[0].isalnum() + re.escape(item) + r"(?![a-z0-9])" * item[-1].isalnum(), text) is not None
+
+
+def test_items_of_every_length_match_full_alignment(spark, monkeypatch):
+    monkeypatch.setattr("netentropy.llm.contamination.SCAN_BYTES", 2000)
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choice("abcdefghijkl   ") for _ in range(n - 2))
+    items = [(n, "k" + letters(n) + rng.choice("k?")) for n in range(8, 101)]
+    docs = []
+    for n, item in items:
+        changed = list(item)
+        for k in rng.sample(range(n), n // 10 + rng.randrange(2)):
+            changed[k] = "z"
+        docs += [(n, f"{letters(30)} {''.join(changed)} {letters(20)}"), (1000 + n, f"{letters(9)}. {item}, {letters(9)}"), (2000 + n, f"x{item}x")]
+    got = {(r["doc_id"], r["item_id"]): r["edits"] for r in contaminated(
+        spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id int, text string")
+    ).collect()}
+    want = {}
+    for d, text in docs:
+        for n, item in items:
+            edits = least_edits(item, text) if n >= 40 else 0 if n >= 10 and stands_alone(item, text) else n
+            if edits <= n // 10 and (n >= 40 or edits == 0) and n >= 10:
+                want[d, n] = edits
+    assert got == want and len(want) > 150
