@@ -6,11 +6,11 @@ in the language whose dictionary compresses it best.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ UNKNOWN = "und"
 #: Learned from so many bytes of a language, in pieces of so many characters.
 DICTIONARY_BYTES = 64 << 10
 PIECE_CHARS = 256
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+_NO_LETTERS = regex.compile(r"\P{L}+")
 
 
 def _plain(text: str) -> str:

@@ -18,7 +18,7 @@ def test_held_out_documents_are_recognised(spark, sf001):
 
 
 def test_texts_without_letters_and_empty_tables(spark):
-    rows = [(1, None, 5), (2, "", 5), (3, "12 .. _", 5), (4, "the cat and the dog " * 50, 5), (5, "der Hund und die Katze", 5)]
+    rows = [(1, None, 5), (2, "", 5), (3, "12 .. _ ½ ² Ⅷ", 5), (4, "the cat and the dog " * 50, 5), (5, "der Hund und die Katze", 5)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, score int")
     samples = {"de": b"der hund und die katze und das haus", "en": b"the cat and the dog and the house"}
     assert [r["lang_pred"] for r in identify_language(df, samples).orderBy("doc_id").collect()] == ["und"] * 3 + ["en", "de"]
