@@ -69,7 +69,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     whole = read_table(spark, folder, "embeddings").select("vec_id", "embedding").filter(
         "embedding IS NOT NULL AND NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
     )
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("int"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
     return top_inner_products(whole.select("vec_id", steps.alias("values")), F.col("vec_id") % 100 == 0, k=10)
 
 
@@ -92,7 +92,8 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability under a model of nine tenths of them; the rest is held out."""
     docs = read_table(spark, folder, "documents")
     held_out = fold(10) == 0
-    return score_texts(docs, docs.filter(~held_out)).withColumn("held_out", held_out)
+    scored = score_texts(docs, docs.filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:

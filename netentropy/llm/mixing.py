@@ -88,7 +88,7 @@ def mix_sources(
     docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1, 2), most: float = 2, seed: int = 11,
     drawn_by: str = "doc_id",
 ) -> DataFrame:
-    """One row per document: ``doc_id, size, source_size, target, copies, taken``.
+    """One row per document: ``doc_id, size, source_size, target, taken, copies``.
 
     ``size`` is the number of words (a null text has none), ``target`` the words wanted from the
     document's source, and ``taken`` is ``copies * size``. Every document of a source is due
@@ -153,5 +153,5 @@ def mix_sources(
     plan = reliable_checkpoint(plan.join(fillers, F.col("source").eqNullSafe(F.col("filled")), "left").drop("filled"))
     extra = _taken() | F.coalesce(F.col("row_no") == F.col("filler"), F.lit(False))
     return ranked.join(plan, same, "left").withColumn("copies", F.col("copies") + extra.cast("bigint")).select(
-        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
     )
