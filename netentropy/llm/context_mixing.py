@@ -5,6 +5,10 @@ steps. For every order, a table keyed by a hash of the last few bytes holds how
 a one in the corpus. The tables' log-odds are added with weights that depend on the step
 (a gate), and each text adapts its own weights as it goes on, so a score depends on the text and
 the corpus only, not on what is scored beside it.
+
+These tables know spelling, and many contexts share their slots once the corpus is large. Whole words
+are known better the more text there is: every word of the corpus is counted in a table, and how
+likely a word is by its count is mixed with how likely it is by its bytes.
 """
 
 from __future__ import annotations
@@ -24,17 +28,21 @@ from netentropy.session import reliable_checkpoint
 #: contexts it can tell apart.
 ORDERS = (0, 3, 5)
 SLOT_BITS = 16
-#: Bytes after which a text's weights are adapted, and how strongly.
-BLOCK = 256
+#: Bytes after which a text's weights are adapted, the last number again and again, and how strongly.
+BLOCKS = (32, 32, 64, 128, 256)
 RATE = 0.5
 START_WEIGHT = 0.35
 #: Added to both counts of a step.
 PRIOR = 0.02
 _SCALE = 256
+#: How far a word's own count is trusted beside its spelling.
+WORD_SHARE = 0.07
 #: Words looked up in memory; all others are joined.
 FREQUENT = 1 << 20
 _END = np.uint64(0x5851F42D4C957F2D)
 
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -100,18 +108,22 @@ def log_odds(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class MixingModel:
+    """The predictors' tables, and how often a word is followed by which byte (0: the text's end)."""
+
     tables: np.ndarray
+    breaks: np.ndarray
 
-    def log2_chances(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The log2 probability of each text, its end included."""
+    def costs(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(cost, byte, ends)``: minus the logarithm of each byte's chance, ends of texts included."""
         text, ends, slots = _steps(data, bounds)
         weights = np.full((len(ends) - 1, 8, len(slots)), START_WEIGHT / _SCALE, np.float32)
-        total = np.zeros(len(ends) - 1)
+        cost = np.zeros(len(text))
         sizes = np.diff(ends)
-        live = np.arange(len(sizes))
-        for at in range(0, int(sizes.max(initial=0)), BLOCK):
+        live, at, turn = np.arange(len(sizes)), 0, 0
+        while at < sizes.max(initial=0):
+            block = BLOCKS[min(turn, len(BLOCKS) - 1)]
             live = live[sizes[live] > at]
-            n = np.minimum(sizes[live] - at, BLOCK)
+            n = np.minimum(sizes[live] - at, block)
             first = np.cumsum(n) - n
             rows = np.arange(n.sum()) + np.repeat(ends[live] + at - first, n)
             byte = text[rows]
@@ -125,29 +137,60 @@ class MixingModel:
             right = 1 + wrong
             product = right[:, :4] * right[:, 4:]
             product = product[:, :2] * product[:, 2:]
-            cost = np.log(product[:, 0] * product[:, 1]).astype(np.float64)
-            total[live] -= np.add.reduceat(cost, first) / np.log(2)
+            cost[rows] = np.log(product[:, 0] * product[:, 1])
             error = wrong / right * sign
             slope = np.stack([np.add.reduceat(error * x, first, axis=0) for x in parts], axis=2)
             weights[live] = now - RATE / _SCALE / _SCALE * slope / n[:, None, None]
-        return total
+            at, turn = at + block, turn + 1
+        return cost, text, ends
+
+    def words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(spelled, follows, rest)``: for every word the logarithm of its chance by its bytes and
+        that of the byte behind it, and for every text that of all its other bytes."""
+        cost, text, ends = self.costs(data, bounds)
+        space = _SPACE[text]
+        space[ends[1:] - 1] = True
+        before = np.append(True, space[:-1])
+        starts, stops = np.flatnonzero(~space & before), np.flatnonzero(space & ~before)
+        upto = np.append(0, np.cumsum(cost))
+        spelled = upto[starts] - upto[stops + 1]
+        # What follows a break and isn't a word can only come from the bytes.
+        other = np.where(space & before, np.log1p(-WORD_SHARE) - cost, 0)
+        return spelled, np.log(self.breaks[text[stops]]), np.add.reduceat(other, ends[:-1]) if len(ends) > 1 else other
+
+
+def _slot_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Log-odds of all slots of a task, from their byte counts."""
+    parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
+    if not parts:
+        return
+    cell, n = (np.concatenate(x) for x in zip(*parts))
+    slots, row = np.unique(cell >> 8, return_inverse=True)
+    for at in range(0, len(slots), 4096):
+        own = (row >= at) & (row < at + 4096)
+        counts = np.zeros((len(slots[at : at + 4096]), 256), np.int64)
+        counts[row[own] - at, cell[own] & 255] = n[own]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(slots[at : at + 4096]), pa.array([odds.tobytes() for odds in log_odds(counts)], pa.binary())], ["slot", "odds"]
+        )
 
 
 def train_mixing(texts: DataFrame) -> MixingModel:
     """Counts all ``texts`` (one column) into the predictors' tables, which have a fixed size."""
-    cells = texts.mapInArrow(_count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    cell, n = (cells.column(c).to_numpy() for c in ("cell", "n"))
-    order = np.argsort(cell)
-    cell, n = cell[order], n[order]
-    # One slice of the tables at a time, so that the driver never holds all counts at once.
-    slots = 1 << 12
-    tables = np.zeros((len(ORDERS), 1 << SLOT_BITS + 8), np.int16)
-    for first in range(0, tables.size, slots * 256):
-        low, high = np.searchsorted(cell, [first, first + slots * 256])
-        counts = np.zeros(slots * 256, np.int64)
-        counts[cell[low:high] - first] = n[low:high]
-        tables.reshape(-1)[first : first + slots * 256] = log_odds(counts.reshape(-1, 256)).ravel()
-    return MixingModel(tables)
+    cells = reliable_checkpoint(texts.mapInArrow(_count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")))
+    slot = F.shiftright("cell", 8)
+    # Only finished tables come to the driver, a row per slot.
+    made = cells.repartition(slot).mapInArrow(_slot_odds, "slot int, odds binary").toArrow()
+    tables = np.zeros((len(ORDERS) << SLOT_BITS, 256), np.int16)
+    for chunk in made.to_batches():
+        if len(chunk):
+            tables[chunk.column(0).to_numpy()] = np.frombuffer(b"".join(chunk.column(1).to_pylist()), np.int16).reshape(-1, 256)
+    breaks = np.ones(256)
+    byte = F.col("cell").bitwiseAND(255)
+    for row in cells.filter(slot < 1 << SLOT_BITS).groupBy(byte.alias("byte")).agg(F.sum("n").alias("n")).collect():
+        breaks[row["byte"]] += row["n"]
+    breaks[~_SPACE & (np.arange(256) > 0)] = 0
+    return MixingModel(tables.reshape(len(ORDERS), -1), breaks / breaks.sum())
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,32 +202,41 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n)], ["token", "n"])
 
 
-def _score(model, frequent: tuple[np.ndarray, np.ndarray], whole: float):
+def _score(model, frequent: tuple[np.ndarray, np.ndarray], whole: float, roots: float):
     """Per text a row with its score and the sum over frequent tokens, and a row per rare word."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, counts = frequent.value
         logs = np.log10((counts + 0.1) / whole)
+        by_count = np.log(counts) / 2 + np.log(WORD_SHARE / roots)
         for batch in batches:
-            docs = batch.column(0).to_numpy()
-            for row, data, bounds in pieces(batch.column(1), 1 << 18):
+            for row, data, bounds in pieces(batch.column(2), 1 << 18):
                 hashes, _, at = words(data, bounds, lower=True)
+                spelled, follows, rest = model.value.words(data, bounds)
+                spelled = spelled + np.log1p(-WORD_SHARE)
                 n = len(bounds) - 1
-                hashes = np.append(hashes, np.full(n, _END))
                 owner = np.append(np.repeat(np.arange(n), np.diff(at)), np.arange(n))
-                place = np.minimum(np.searchsorted(tokens, hashes), len(tokens) - 1)
-                known = tokens[place] == hashes if len(tokens) else np.zeros(len(hashes), bool)
+                token = np.append(hashes, np.full(n, _END))
+                place = np.minimum(np.searchsorted(tokens, token), len(tokens) - 1)
+                known = tokens[place] == token if len(tokens) else np.zeros(len(token), bool)
                 base = np.bincount(owner[known], logs[place[known]], n)
-                rare, times = np.unique(np.stack([owner[~known].astype(np.uint64), hashes[~known]]), axis=1, return_counts=True)
-                bits = model.value.log2_chances(data, bounds)
+                word = known[: len(hashes)]
+                chance = np.logaddexp(spelled[word], follows[word] + by_count[place[: len(hashes)][word]])
+                rest = rest + np.bincount(owner[: len(hashes)][word], chance, n)
+                rare = np.flatnonzero(~known)
+                # The end is a token, but has no spelling of its own.
+                real, none = rare < len(hashes), np.zeros(len(rare))
+                of = np.append(np.arange(n), owner[rare])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.append(docs[row : row + n], docs[row + rare[0].astype(np.int64)])),
-                    pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(rare[1].view(np.int64))]),
-                    pa.array(np.append(np.bincount(owner, minlength=n), times)),
-                    pa.array(np.append(np.bincount(owner[known], minlength=n), 0 * times)),
-                    pa.array(np.append(base, 0.0 * times)), pa.array(np.append(bits, 0.0 * times)),
-                    pa.array(np.append(np.diff(bounds), 0 * times)),
-                ], ["doc_id", "token", "n", "n_known", "base", "bits", "n_bytes"])
+                    *(batch.column(c).take(pa.array(row + of)) for c in (0, 1)),
+                    pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(token[rare].view(np.int64))]),
+                    pa.array(np.append(np.bincount(owner, minlength=n), none.astype(int))),
+                    pa.array(np.append(np.bincount(owner[known], minlength=n), none.astype(int))),
+                    pa.array(np.append(base, none)), pa.array(np.append(rest, none)),
+                    pa.array(np.append(np.diff(bounds), none.astype(int))),
+                    pa.concat_arrays([pa.nulls(n, pa.float64()), pa.array(spelled[rare[real]]), pa.nulls(int((~real).sum()), pa.float64())]),
+                    pa.concat_arrays([pa.nulls(n, pa.float64()), pa.array(follows[rare[real]]), pa.nulls(int((~real).sum()), pa.float64())]),
+                ], ["row_no", "doc_id", "token", "n_tokens", "n_known", "base", "chance", "n_bytes", "spelled", "follows"])
 
     return score
 
@@ -196,10 +248,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``bits_per_byte`` the same in bits over the text's bytes and its end. ``base_score`` is that of
     single tokens (words with A-Z as a-z, then one end) with 0.1 added to each count, and ``n_known``
     says how many of them the ``training`` documents have. A null text is an empty one: just its
-    end. Other columns are ignored; ``doc_id`` must be unique and not null.
+    end. Each row is a document, so a repeated one comes back as often; rows without an id are left
+    out. Other columns are ignored.
 
-    All training texts are counted. The mixing model has a fixed size however many they are. Token
-    counts grow with the corpus: the ``FREQUENT`` commonest tokens go to every task, and each
+    All training texts are counted. The tables of byte contexts have a fixed size however many they
+    are. Word counts grow with the corpus: the ``FREQUENT`` commonest go to every task, and each
     document's other words are joined with their counts.
     """
     spark = docs.sparkSession
@@ -209,34 +262,37 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         learn.mapInArrow(_tokens, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("c"))
     )
     # One row per count that occurs, the commonest tokens first.
-    common, least, total, distinct = 0, None, 0, 0
+    common, least, total, distinct, roots = 0, None, 0, 0, 0.0
     for row in counts.groupBy("c").agg(F.count("token").alias("tokens")).orderBy(F.desc("c")).toLocalIterator():
         total, distinct = total + row["c"] * row["tokens"], distinct + row["tokens"]
+        roots += row["c"] ** 0.5 * row["tokens"]
         common += row["tokens"]
         least = row["c"] if common <= FREQUENT else least
-    whole = total + 0.1 * (distinct + 1)
+    whole, roots = total + 0.1 * (distinct + 1), max(roots, 1.0)
     often = counts.filter(F.col("c") >= least) if least else counts.limit(0)
-    table = often.orderBy("token").toArrow()
+    table = often.toArrow()
     order = np.argsort(table.column("token").to_numpy().view(np.uint64))
     frequent = spark.sparkContext.broadcast((
         table.column("token").to_numpy().view(np.uint64)[order], table.column("c").to_numpy()[order]
     ))
-    rows = reliable_checkpoint(
-        identified(docs).mapInArrow(
-            _score(model, frequent, whole),
-            "doc_id bigint, token bigint, n bigint, n_known bigint, base double, bits double, n_bytes bigint",
-        )
-    )
-    rare = rows.filter("token IS NOT NULL").select("doc_id", "token", "n").join(counts, "token", "left").select(
-        "doc_id", F.lit(0).cast("bigint").alias("n_tokens"),
-        F.when(F.col("c").isNotNull(), F.col("n")).otherwise(0).alias("n_known"),
-        (F.col("n") * F.log10((F.coalesce("c", F.lit(0)) + 0.1) / whole)).alias("base"),
-        F.lit(0.0).alias("bits"), F.lit(0).cast("bigint").alias("n_bytes"),
+    texts = identified(docs).select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "text")
+    rows = reliable_checkpoint(texts.mapInArrow(
+        _score(model, frequent, whole, roots),
+        "row_no bigint, doc_id bigint, token bigint, n_tokens bigint, n_known bigint, base double, chance double, "
+        "n_bytes bigint, spelled double, follows double",
+    ))
+    by_count = F.log("c") / 2 + F.col("follows") + float(np.log(WORD_SHARE / roots))
+    both = F.greatest("spelled", by_count) + F.log1p(F.exp(-F.abs(F.col("spelled") - by_count)))
+    none = F.lit(0).cast("bigint")
+    rare = rows.filter("token IS NOT NULL").select("row_no", "doc_id", "token", "spelled", "follows").join(counts, "token", "left").select(
+        "row_no", "doc_id", none.alias("n_tokens"), F.col("c").isNotNull().cast("bigint").alias("n_known"),
+        F.log10((F.coalesce("c", F.lit(0)) + 0.1) / whole).alias("base"),
+        F.coalesce(both, "spelled", F.lit(0.0)).alias("chance"), none.alias("n_bytes"),
     )
-    texts = rows.filter("token IS NULL").select("doc_id", F.col("n").alias("n_tokens"), "n_known", "base", "bits", "n_bytes")
-    summed = texts.union(rare).groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in texts.columns[1:]))
+    whole_texts = rows.filter("token IS NULL").select(rare.columns)
+    summed = whole_texts.union(rare).groupBy("row_no", "doc_id").agg(*(F.sum(c).alias(c) for c in rare.columns[2:]))
     return summed.select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
-        F.col("base").alias("base_score"), (F.col("bits") * float(np.log10(2))).alias("score"),
-        (-F.col("bits") / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
+        F.col("base").alias("base_score"), (F.col("chance") / float(np.log(10))).alias("score"),
+        (-F.col("chance") / float(np.log(2)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
     )

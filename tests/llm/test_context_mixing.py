@@ -35,28 +35,78 @@ def test_stored_documents(spark, sf001, monkeypatch, frequent):
         assert r["base_score"] == pytest.approx(sum(math.log10((counts[t] + 0.1) / whole) for t in own))
 
 
-def test_held_out_texts_are_likelier_than_by_single_tokens(spark, sf001):
-    """The model learns spelling, so it needs more than the smallest tables to come out ahead."""
-    folder = os.path.join(os.path.dirname(sf001), "sf0.1")
-    new = [r for r in scored_documents(spark, folder).collect() if r["held_out"]]
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_held_out_texts_are_likelier_than_by_single_tokens(spark, sf001, size):
+    new = [r for r in scored_documents(spark, os.path.join(os.path.dirname(sf001), size)).collect() if r["held_out"]]
     assert sum(r["score"] for r in new) > sum(r["base_score"] for r in new)
 
 
+def log_chance(model, text, counts):
+    """The same chance, byte by byte and step by step."""
+    lower = text.translate(bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))) + b"\0"
+    costs, weights, pending, turn, left = [], np.full((8, 3), context_mixing.START_WEIGHT), np.zeros((8, 3)), 0, context_mixing.BLOCKS[0]
+    _, _, slots = context_mixing._steps(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    for i, byte in enumerate(lower):
+        cost, node = 0.0, 1
+        for step in range(8):
+            odds = np.array([model.tables[k][slots[k][i] * 256 + node] / 256 for k in range(3)])
+            bit = byte >> (7 - step) & 1
+            one = 1 / (1 + math.exp(-min(max(float(odds @ weights[step]), -10), 10)))
+            cost -= math.log(one if bit else 1 - one)
+            pending[step] += (one - bit) * odds
+            node = 2 * node + bit
+        costs.append(cost)
+        left -= 1
+        if not left:
+            weights -= context_mixing.RATE * pending / context_mixing.BLOCKS[min(turn, 4)]
+            pending[:] = 0
+            turn += 1
+            left = context_mixing.BLOCKS[min(turn, 4)]
+    roots, share, total, at = sum(math.sqrt(c) for c in counts.values()), context_mixing.WORD_SHARE, 0.0, 0
+    for match in re.finditer(rb"([^\x20\x09-\x0D]*)(.)", lower[:-1] + b" ", re.S):
+        word, end = match[1], match.end()
+        by_bytes = (1 - share) * math.exp(-sum(costs[at:end]))
+        known = counts.get(word.decode(), 0) if word else 0
+        total += math.log(by_bytes + share * math.sqrt(known) / roots * model.breaks[lower[end - 1]])
+        at = end
+    return total
+
+
+@pytest.mark.parametrize("frequent", [1 << 20, 3])
+def test_scores_match_a_slow_version(spark, monkeypatch, frequent):
+    monkeypatch.setattr(context_mixing, "FREQUENT", frequent)
+    rng = np.random.default_rng(4)
+    texts = [" ".join(rng.choice(["The", "cat", "sat", "on", "é", "mat\n", "", "Hat."], rng.integers(0, 90))) for _ in range(30)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    learn, model = df.filter("doc_id < 20"), context_mixing.train_mixing(df.filter("doc_id < 20").select("text"))
+    counts = Counter(t if t else "\0end" for text in texts[:20] for t in tokens(text))
+    for r in score_texts(df, learn).collect():
+        want = log_chance(model, texts[r["doc_id"]].encode(), counts) / math.log(10)
+        assert r["score"] == pytest.approx(want, rel=1e-4)
+
+
 def test_chances_add_up_to_one_and_do_not_depend_on_other_texts():
     rng = np.random.default_rng(9)
     counts = rng.integers(0, 9, (1 << context_mixing.SLOT_BITS, 256))
-    model = MixingModel(np.stack([log_odds(counts).ravel()] * 3))
-    texts = [bytes([b]) for b in range(256) if not 65 <= b < 91]
-    first = sum(2 ** model.log2_chances(np.frombuffer(t, np.uint8), np.array([0, 1]))[0] for t in texts if t != b"\0")
-    # One letter and the end; all longer texts and the empty one share what is left.
-    assert 0 < first < 1
-    steps = np.exp(log_odds(counts)[5].astype(float) / 256 * 0.4 * 3)
-    total = sum(np.prod([(steps[(b | 256) >> s + 1] if b >> s & 1 else 1) / (1 + steps[(b | 256) >> s + 1]) for s in range(8)]) for b in range(256))
-    assert total == pytest.approx(1)
+    model = MixingModel(np.stack([log_odds(counts).ravel()] * 3), np.full(256, 1 / 256))
+    first = sum(np.exp(-model.costs(np.array([b], np.uint8), np.array([0, 1]))[0][0]) for b in range(256) if not 65 <= b < 91)
+    slots = context_mixing._steps(np.zeros(0, np.uint8), np.array([0, 0]))[2]
+    steps = np.exp(np.clip(sum(model.tables[k][slots[k][0] * 256 :][:256].astype(float) for k in range(3)) / 256 * context_mixing.START_WEIGHT, -10, 10))
+    capitals = sum(
+        np.prod([(steps[(b | 256) >> s + 1] if b >> s & 1 else 1) / (1 + steps[(b | 256) >> s + 1]) for s in range(8)]) for b in range(65, 91)
+    )
+    assert first + capitals == pytest.approx(1, rel=1e-5)
     long = b"one two three " * 100
     joined = np.frombuffer(b"zz" + long + b"y", np.uint8)
-    alone = model.log2_chances(np.frombuffer(long, np.uint8), np.array([0, len(long)]))
-    assert model.log2_chances(joined, np.array([0, 2, 2 + len(long), len(joined)]))[1] == pytest.approx(alone[0], rel=1e-6)
+    alone = model.costs(np.frombuffer(long, np.uint8), np.array([0, len(long)]))[0]
+    assert model.costs(joined, np.array([0, 2, 2 + len(long), len(joined)]))[0][3:-2] == pytest.approx(alone, rel=1e-4)
+
+
+def test_repeated_rows_are_documents_of_their_own(spark):
+    rows = [(1, "one two"), (1, "one two"), (1, "three"), (2, "one two"), (None, "one two")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted((r["doc_id"], r["n_tokens"], round(r["score"], 6)) for r in score_texts(df, df).collect())
+    assert [r[:2] for r in got] == [(1, 2), (1, 3), (1, 3), (2, 3)] and got[1][2] == got[2][2] == got[3][2]
 
 
 def test_odd_texts_and_empty_tables(spark):
