@@ -78,14 +78,15 @@ def anchors(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> t
 
 
 def stretches(
-    texts: DataFrame, find: Callable[[pa.Array], Iterator[tuple]], cut: Callable[[str, np.ndarray, np.ndarray], list[bytes]]
+    texts: DataFrame, find: Callable[[pa.Array], Iterator[tuple]], cut: Callable[[str, np.ndarray, np.ndarray], list[bytes]],
+    in_order: bool = False,
 ) -> DataFrame:
     """``part, split, doc_id, first, n, stretch`` for all windows whose anchor stands elsewhere too.
 
     ``find`` gives ``(row, anchor, first, n)`` arrays for a column of texts, and ``cut`` the bytes
     of the windows from ``first`` on. Rows with equal ``part`` are to be compared. An anchor that
     is in very many places is dealt over several parts; ``split`` marks its rows, as windows of
-    different parts are yet to be compared.
+    different parts are yet to be compared. With ``in_order``, earlier windows of a part come first.
     """
 
     def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +136,8 @@ def stretches(
     cuts = texts.hint("merge").join(per_text, "doc_id").mapInArrow(
         cut_rows, "part int, split boolean, doc_id bigint, first bigint, n int, stretch binary"
     )
-    return cuts.repartition(parts, "part")
+    dealt = cuts.repartition(parts, "part")
+    return dealt.sortWithinPartitions("doc_id", "first") if in_order else dealt
 
 
 def ranges(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -15,22 +15,27 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from netentropy.llm.repeats import FOUND, anchors, covered, found_batch, ranges, repeated_windows, run_hashes, stretches
-from netentropy.llm.tokens import identified, pieces, text_bytes
+from netentropy.llm.tokens import identified, pieces, text_bytes, told_apart
 
 _VALUES = np.random.default_rng(21).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 class SuffixFamily:
-    """Suffix arrays of geometrically growing size: ``(beginning, doc, start, matched)`` each."""
+    """Suffix arrays of geometrically growing size: ``(beginning, doc, start, matched)`` each.
 
-    def __init__(self):
+    With ``keep_first``, what was added first of equal beginnings doesn't count as matched.
+    """
+
+    def __init__(self, keep_first: bool = False):
         self.levels: list[list[np.ndarray]] = []
+        self.keep_first = keep_first
 
     def add(self, begins: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Takes in a batch of suffixes; returns doc and start of all that now have a match."""
-        order = np.argsort(begins)
+        order = np.argsort(begins, kind="stable" if self.keep_first else None)
         begins, doc, start = begins[order], doc[order], start[order]
         head = np.flatnonzero(np.append(True, begins[1:] != begins[:-1]))
         times = np.diff(np.append(head, len(begins)))
@@ -40,12 +45,15 @@ class SuffixFamily:
             place = np.minimum(np.searchsorted(level[0], begins[head]), len(level[0]) - 1)
             hit = level[0][place] == begins[head]
             place = place[hit]
-            first = place[~level[3][place]]
-            found.append((level[1][first], level[2][first]))
-            level[3][first] = True
+            if not self.keep_first:
+                first = place[~level[3][place]]
+                found.append((level[1][first], level[2][first]))
+                level[3][first] = True
             matched |= hit
             known |= hit
         again = np.repeat(matched, times)
+        if self.keep_first:
+            again[head[~known]] = False
         found.append((doc[again], start[again]))
         new = head[~known]
         self._join([begins[new], doc[new], start[new], matched[~known]])
@@ -60,9 +68,9 @@ class SuffixFamily:
             self.levels.append(level)
 
 
-def _scan(length: int):
+def _scan(length: int, keep_first: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole, split = SuffixFamily(), SuffixFamily()
+        whole, split = SuffixFamily(keep_first), SuffixFamily(keep_first)
         for batch in batches:
             data, bounds = text_bytes(batch.column(5))
             n = batch.column(4).to_numpy().astype(np.int64)
@@ -101,14 +109,18 @@ def _finish(length: int):
     return finish
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = False) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every document.
 
     Texts count as UTF-8 bytes, a null text as none. A byte goes if it lies in any string of
     ``length`` bytes that also starts somewhere else, in the same or another document. Strings are
     judged on the texts as given, so all places of a repeated string go, and never across
     documents. ``kept`` is what stays, as bytes: a cut may fall inside a letter. ``n_spans``
-    counts the longest runs removed. Other columns are ignored; ``doc_id`` must be unique.
+    counts the longest runs removed. With ``keep_first``, a string stays where it stands first, in
+    the order of ``doc_id`` and of the text.
+
+    Each row is a document of its own, so a row that stands twice repeats all of its strings. Rows
+    without an id are left out, and other columns are ignored.
     """
     gram = min(32, max(1, length // 2))
 
@@ -121,9 +133,11 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         data = text.encode()
         return [data[a:b] for a, b in zip(first.tolist(), (first + n - 1 + length).tolist())]
 
-    texts = identified(docs)
-    found = stretches(texts, find, cut).mapInArrow(_scan(length), FOUND)
-    return texts.hint("merge").join(repeated_windows(found, keep_first=False), "doc_id", "left").mapInArrow(
+    texts = told_apart(identified(docs))
+    own = texts.select(F.col("row_no").alias("doc_id"), "text")
+    found = stretches(own, find, cut, keep_first).mapInArrow(_scan(length, keep_first), FOUND)
+    spans = repeated_windows(found, keep_first).withColumnRenamed("doc_id", "row_no")
+    return texts.hint("merge").join(spans, "row_no", "left").select("doc_id", "text", "spans").mapInArrow(
         _finish(length), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
 

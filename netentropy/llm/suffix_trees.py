@@ -13,9 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from netentropy.llm.repeats import FOUND, anchors, covered, found_batch, ranges, repeated_windows, run_hashes, stretches
-from netentropy.llm.tokens import identified, mix, pieces, words
+from netentropy.llm.tokens import identified, mix, pieces, told_apart, words
 
 
 def deep_nodes(hashes: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +92,11 @@ def keep_first_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     A word goes if it lies in any ``length`` consecutive words of its document that also start
     earlier: in a document with a smaller ``doc_id``, or further up in the same one. Passages are
     judged on the texts as given, and words are compared as they are, case and marks included.
-    ``kept`` is the other words joined by single spaces; a null text has none. Other columns are
-    ignored; ``doc_id`` must be unique.
+    ``kept`` is the other words joined by single spaces; a null text has none.
+
+    Each row is a document of its own. Those with one id go in the order of their texts, so of a row
+    that stands twice, one stays as if it stood alone and the other repeats it. Rows without an id
+    are left out, and other columns are ignored.
     """
     gram = min(4, max(1, length // 2))
 
@@ -108,8 +112,10 @@ def keep_first_passages(docs: DataFrame, length: int = 20) -> DataFrame:
         starts = np.append(starts, len(data))
         return [data[a:b] for a, b in zip(starts[first].tolist(), starts[first + n - 1 + length].tolist())]
 
-    texts = identified(docs)
-    found = stretches(texts, find, cut).mapInArrow(_scan(length), FOUND)
-    return texts.hint("merge").join(repeated_windows(found, keep_first=True), "doc_id", "left").mapInArrow(
+    texts = told_apart(identified(docs))
+    own = texts.select(F.col("row_no").alias("doc_id"), "text")
+    found = stretches(own, find, cut).mapInArrow(_scan(length), FOUND)
+    spans = repeated_windows(found, keep_first=True).withColumnRenamed("doc_id", "row_no")
+    return texts.hint("merge").join(spans, "row_no", "left").select("doc_id", "text", "spans").mapInArrow(
         _finish(length), "doc_id bigint, n_words bigint, n_removed bigint, kept string"
     )

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netentropy.session import reliable_checkpoint
+
 PIECE_BYTES = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -35,6 +37,21 @@ def identified(docs: DataFrame) -> DataFrame:
     )
 
 
+def told_apart(texts: DataFrame) -> DataFrame:
+    """Adds ``row_no`` to ``doc_id, text``: a number for each row, in the order of ``doc_id``.
+
+    It is the id itself, unless some id stands in several rows. Then all rows are numbered, those with
+    one id in the order of their texts.
+    """
+    if texts.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return texts.withColumn("row_no", F.col("doc_id"))
+    order = ("doc_id", F.xxhash64("text"), "text")
+    ranges = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_ = texts.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    # Written, as a range shuffle that runs again may put its bounds elsewhere.
+    return reliable_checkpoint(sorted_.withColumn("row_no", F.monotonically_increasing_id()))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective 64-bit scramble, so that close inputs give unrelated outputs."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

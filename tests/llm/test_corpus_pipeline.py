@@ -50,3 +50,19 @@ def test_empty_documents_pass_through(spark, sf001):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, sf001).checkpoint()
     assert docs.count() == 0
+
+
+def test_columns_of_any_name_come_back_unchanged_and_the_first_of_each_passage_stays(spark, sf001):
+    names = ["row_no", "was_null", "kept", "cut", "doc", "copies", "component_id", "taken", "first", "name", "grade", "spans", "order"]
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(80))
+    shared = text("shared")
+    rows = [(k, f"{text(k)} {shared} {text(-k)}", "a", 0, *(f"{name}{k}" for name in names)) for k in range(1, 6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_chars int, " + ", ".join(f"`{n}` string" for n in names))
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        docs = stage(spark, docs, sf001).checkpoint()
+        assert docs.columns[: 4 + len(names)] == ["doc_id", "text", "source", "n_chars", *names]
+        assert sorted(tuple(r)[4 : 4 + len(names)] for r in docs.collect()) == [r[4:] for r in rows]
+        if name == "repeated passage removal":
+            assert sum(shared in r["text"] for r in docs.collect()) == 1
+            assert all(text(r["doc_id"])[:400] in r["text"] for r in docs.collect())
+    assert docs.columns[-1] == "copies_" and all(r["copies_"] >= 1 for r in docs.collect())

@@ -63,6 +63,44 @@ def test_patchwork_texts_match_a_plain_scan(spark, monkeypatch, split):
     assert got == first_passages(rows, 7)
 
 
+def without_later(rows, length):
+    seen, out = set(), {}
+    for doc, text in sorted(rows, key=lambda r: r[0]):
+        data = (text or "").encode()
+        gone = bytearray(len(data))
+        for i in range(len(data) - length + 1):
+            if data[i : i + length] in seen:
+                gone[i : i + length] = b"\1" * length
+            seen.add(data[i : i + length])
+        out[doc] = bytes(b for b, x in zip(data, gone) if not x)
+    return out
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_the_first_of_equal_strings_can_stay(spark, monkeypatch, split):
+    if split:
+        monkeypatch.setattr("netentropy.llm.repeats.TASK_STRETCHES", 10)
+    rows = patchwork(7)
+    df = spark.createDataFrame(rows[::-1], "doc_id bigint, text string").repartition(5)
+    got = {r["doc_id"]: bytes(r["kept"]) for r in remove_repeats(df, 30, keep_first=True).collect()}
+    assert got == without_later(rows, 30)
+
+
+def test_each_row_is_a_document_even_under_one_id(spark):
+    rows = patchwork(8)[:40]
+    rows = [(doc // 3, text) for doc, text in rows] + rows[:5] + rows[:1] + [(None, "x" * 90)]
+    named = [r for r in rows if r[0] is not None]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    apart = dict(enumerate(named))
+    want = without_repeats([(i, text) for i, (_, text) in enumerate(named)], 30)
+    got = sorted((r["doc_id"], r["n_removed"], bytes(r["kept"])) for r in remove_repeats(df, 30).collect())
+    assert got == sorted((apart[i][0], x[1], x[3]) for i, x in want.items())
+    # With one id several times, only the order of their texts is open, so totals are compared.
+    same = spark.createDataFrame([(1, "a b c d e f g h"), (1, "a b c d e f g h"), (2, "x a b c d e f g")], "doc_id bigint, text string")
+    kept = sorted((r["doc_id"], r["kept"]) for r in keep_first_passages(same, 4).collect())
+    assert kept == [(1, ""), (1, "a b c d e f g h"), (2, "x")]
+
+
 def test_stored_documents_match_a_plain_scan(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text").collect()]
     sha = lambda x: hashlib.sha256(x).hexdigest()
