@@ -20,13 +20,16 @@ from netentropy.sources.tables import read_table
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_no`` of each row, as ids can be missing or stand in several rows."""
-    return reliable_checkpoint(docs.withColumn("row_no", F.monotonically_increasing_id()))
+    """``row_no, doc``: each row as a whole under a number of its own.
+
+    Ids can be missing or stand in several rows, and a column may have any name.
+    """
+    return reliable_checkpoint(docs.select(F.monotonically_increasing_id().alias("row_no"), F.struct("*").alias("doc")))
 
 
-def by_number(rows: DataFrame) -> DataFrame:
-    """Numbered rows with their number as ``doc_id``."""
-    return rows.withColumn("doc_id", F.col("row_no"))
+def texts(rows: DataFrame) -> DataFrame:
+    """The texts of numbered rows, with the number as ``doc_id``."""
+    return rows.select(F.col("row_no").alias("doc_id"), F.col("doc.text").alias("text"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,30 +43,30 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     A document without an id is kept only if no other of its group has one.
     """
     rows = numbered(docs)
-    groups = near_duplicates(by_number(rows)).select(F.col("doc_id").alias("row_no"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "row_no")
+    groups = near_duplicates(texts(rows)).select(F.col("doc_id").alias("row_no"), "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("nameless"), "doc.doc_id", F.xxhash64("doc.text").alias("mark"), "row_no")
     kept = (
         groups.join(rows.select("row_no", order.alias("order")), "row_no")
         .groupBy("component_id").agg(F.min("order").alias("first")).select("first.row_no")
     )
-    return rows.hint("merge").join(kept, "row_no", "left_semi").select(docs.columns)
+    return rows.hint("merge").join(kept, "row_no", "left_semi").select("doc.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts out passages that stand elsewhere too; ``n_chars`` follows the text.
+    """Cuts out passages that stand earlier too, so that each stays once; ``n_chars`` follows the text.
 
     A letter that a cut goes through is dropped. A document stays even if all of its text goes.
     """
     rows = numbered(docs)
-    cut = remove_repeats(by_number(rows)).select(
+    cut = remove_repeats(texts(rows), keep_first=True).select(
         F.col("doc_id").alias("row_no"), "kept", (F.col("n_removed") > 0).alias("cut")
     )
     whole = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(~F.col("was_null"), F.when(F.col("cut"), F.replace(whole, F.lit("�"), F.lit(""))).otherwise(whole))
-    rest = rows.withColumn("was_null", F.col("text").isNull()).drop("text")
-    return rest.join(cut, "row_no").withColumn("text", text).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)
-    ).select(docs.columns)
+    text = F.when(F.col("doc.text").isNotNull(), F.when(F.col("cut"), F.replace(whole, F.lit("\ufffd"), F.lit(""))).otherwise(whole))
+    doc = F.col("doc").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        doc = doc.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return rows.join(cut, "row_no").withColumn("text", text).select(doc.alias("doc")).select("doc.*")
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -72,11 +75,17 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents of the mix, with the number of ``copies`` that it takes of each."""
-    rows = numbered(docs)
-    own = by_number(rows.withColumn("drawn_by", F.xxhash64("doc_id", "text")))
-    taken = mix_sources(own, drawn_by="drawn_by").filter("copies > 0").select(F.col("doc_id").alias("row_no"), "copies")
-    return rows.hint("merge").join(taken, "row_no").select(*docs.columns, "copies")
+    """The documents of the mix, with the number of ``copies`` that it takes of each.
+
+    If the documents have a column of that name, the new one gets an underscore more.
+    """
+    rows, copies = numbered(docs), "copies"
+    while copies in docs.columns:
+        copies += "_"
+    drawn_by = F.xxhash64("doc.doc_id", "doc.text").alias("drawn_by")
+    own = rows.select(F.col("row_no").alias("doc_id"), "doc.source", "doc.text", drawn_by)
+    taken = mix_sources(own, drawn_by="drawn_by").filter("copies > 0").select(F.col("doc_id").alias("row_no"), F.col("copies").alias("taken"))
+    return rows.hint("merge").join(taken, "row_no").select("doc.*", F.col("taken").alias(copies))
 
 
 STAGES = [
