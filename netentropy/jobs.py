@@ -36,6 +36,7 @@ from netentropy.plans import detect as D
 from netentropy.plans import reports as RP
 from netentropy.plans.archive import archive_lines, quarantine_to
 from netentropy.plans.explain import frequent_values as _frequent_in_buckets
+from netentropy.plans.kinds import alert_kinds, deviating_buckets
 from netentropy.plans.network import network_anomalies
 from netentropy.plans.residual import residual_anomalies
 from netentropy.plans.upsert import dedup_volume_reports
@@ -308,6 +309,15 @@ def detect_network_anomalies(spark, folder, k=5):
     return network_anomalies(P.drop_greatest(profile), k)
 
 
+def classify_anomalies(spark, folder):
+    """The unusual minutes of every monitored host, grouped by kind of deviation."""
+    minutes = P.with_time_bucket(_host_packets(spark, folder), 60)
+    closed = D.closed_profile(minutes, F.col("host_address"), by=["host_id"])
+    return alert_kinds(deviating_buckets(closed, ["host_id"]), ["host_id"]).select(
+        "host_id", "bucket", "kind", "alerts", "distance", *PCA_FEATURES
+    )
+
+
 def pca_fit_per_host(spark, folder):
     """Two components per monitored host with at least three closed buckets."""
     closed = D.closed_profile(
