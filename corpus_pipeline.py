@@ -62,11 +62,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
         F.col("doc_id").alias("row_no"), "kept", (F.col("n_removed") > 0).alias("cut")
     )
     whole = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("doc.text").isNotNull(), F.when(F.col("cut"), F.replace(whole, F.lit("\ufffd"), F.lit(""))).otherwise(whole))
+    # What is kept replaces the text, so only whether there was one goes through the join.
+    rest = rows.withColumn("doc", F.col("doc").withField("text", F.col("doc.text").isNotNull()))
+    text = F.when(F.col("doc.text"), F.when(F.col("cut"), F.replace(whole, F.lit("\ufffd"), F.lit(""))).otherwise(whole))
     doc = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         doc = doc.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.join(cut, "row_no").withColumn("text", text).select(doc.alias("doc")).select("doc.*")
+    return rest.join(cut, "row_no").withColumn("text", text).select(doc.alias("doc")).select("doc.*")
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
