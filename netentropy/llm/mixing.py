@@ -9,6 +9,8 @@ from netentropy.session import reliable_checkpoint
 
 #: Slices of the sampling order; only one slice of each source is ever sorted.
 SLICES = 65_536
+#: How far a document's worth can lie above or below the mean of its source.
+SPREAD = 16.0
 
 
 def source_targets(sizes: DataFrame, share: float, weights: tuple[float, ...], most: float) -> DataFrame:
@@ -86,41 +88,49 @@ def _round(ranked: DataFrame, gaps: DataFrame) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (3, 1, 2), most: float = 2, seed: int = 11,
-    drawn_by: str = "doc_id",
+    drawn_by: str = "doc_id", worth: Column | None = None,
 ) -> DataFrame:
     """One row per document: ``doc_id, size, source_size, target, taken, copies``.
 
     ``size`` is the number of words (a null text has none), ``target`` the words wanted from the
-    document's source, and ``taken`` is ``copies * size``. Every document of a source is due
-    ``target / source_size`` copies. The whole part is certain. For the rest, documents come in
+    document's source, and ``taken`` is ``copies * size``. The whole part of ``target / source_size``
+    is certain: every document of the source gets so many copies. For the rest, documents come in
     order of ``u / (1 - u)`` over ``p / (1 - p)``, where ``u`` is a random number fixed by the
-    document's ``drawn_by`` and ``p`` the part of a copy it is due. Each is taken if it still fits
+    document's ``drawn_by`` and ``p`` its chance of one more copy. Each is taken if it still fits
     the words wanted from its source and passed over if not; at the end, one more is taken if
     that comes closer. The same rows and ``seed`` always give the same mix. A document without
     words is in no source's way: its copies take nothing. A null source is a source of its own.
 
-    All documents of a source are due the same part of a copy, so ``u`` alone gives their order. It
-    is cut into even slices of ``u``: a source with most of the documents is summed slice by slice,
-    and only the slice that holds the cut is sorted. Every document that doesn't fit starts a new
-    round on the later ones that do.
+    The odds ``p / (1 - p)`` are in proportion to ``worth``, a number for each row of ``docs`` such as
+    its quality, relative to the mean of its source. Without it, the number of words counts, as long
+    texts are scarce. A worth far from the mean counts as ``SPREAD`` times as much or as little, and
+    one that is missing or negative as the mean.
+
+    The order of a source is cut into slices: a source with most of the documents is summed slice by
+    slice, and only the slice that holds the cut is sorted. Every document that doesn't fit starts a
+    new round on the later ones that do.
     """
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     u = (F.pmod(F.xxhash64(drawn_by, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    value = F.nanvl((words if worth is None else worth).cast("double"), F.lit(None).cast("double"))
     sized = reliable_checkpoint(docs.select(
         "doc_id", F.col("source").cast("string").alias("source"), words.cast("bigint").alias("size"),
-        u.alias("u"), F.monotonically_increasing_id().alias("row_no"),
+        F.when(value >= 0, value).alias("worth"), u.alias("u"), F.monotonically_increasing_id().alias("row_no"),
+    ))
+    sources = reliable_checkpoint(sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.avg("worth").alias("mean_worth")
     ))
-    targets = source_targets(
-        sized.groupBy("source").agg(F.sum("size").alias("source_size")), share, weights, most
-    ).withColumnRenamed("source", "name")
+    targets = source_targets(sources.drop("mean_worth"), share, weights, most).withColumnRenamed("source", "name")
+    means = sources.select(F.col("source").alias("valued"), "mean_worth")
+    targets = targets.join(means, F.col("name").eqNullSafe(F.col("valued"))).drop("valued")
     due = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    odds = F.col("u") / (1 - F.col("u")) * (1 - F.col("part")) / F.greatest("part", F.lit(1e-12))
+    relative = F.coalesce(F.try_divide("worth", "mean_worth"), F.lit(1.0))
+    drawn = F.col("u") / (1 - F.col("u")) / F.greatest(F.least(relative, F.lit(SPREAD)), F.lit(1 / SPREAD))
     ranked = (
         sized.join(targets, F.col("source").eqNullSafe(F.col("name")))
-        .withColumn("due", due)
-        .withColumns({"copies": F.floor("due"), "part": F.col("due") - F.floor("due")})
-        .withColumn("place", odds / (1 + odds))
-        .withColumn("slice", F.floor(F.col("u") * SLICES))
+        .withColumn("copies", F.floor(due))
+        .withColumn("place", drawn / (1 + drawn))
+        .withColumn("slice", F.floor(F.col("place") * SLICES))
     )
     ranked = reliable_checkpoint(ranked.select(
         "doc_id", "row_no", "name", "size", "source_size", "target", "copies", "place", "slice",

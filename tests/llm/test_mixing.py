@@ -2,6 +2,8 @@ import os
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from netentropy.llm.jobs import mixed_documents
 from netentropy.llm.mixing import mix_sources
 
@@ -68,5 +70,42 @@ def test_a_very_long_text_does_not_end_the_sampling(spark):
     assert taken == {s: 200 for s in range(12)}
 
 
+def drawn(rows, wanted):
+    """Documents that Pareto order sampling takes: ``rows`` are ``(doc, size, worth, u)`` of one source."""
+    mean = sum(w for _, _, w, _ in rows) / len(rows)
+    order = sorted(rows, key=lambda r: r[3] / (1 - r[3]) / min(max(r[2] / mean, 1 / 16), 16))
+    taken = set()
+    for doc, size, _, _ in order:
+        if 0 < size <= wanted:
+            taken.add(doc)
+            wanted -= size
+    fits = [(abs(size - wanted), i, doc) for i, (doc, size, _, _) in enumerate(order) if doc not in taken and 0 < size < 2 * wanted]
+    return taken | ({min(fits)[2]} if fits else set())
+
+
+def test_documents_are_drawn_in_the_order_of_their_odds(spark):
+    sizes = [1 + i * i % 37 + 400 * (i % 97 == 0) for i in range(1500)]
+    df = spark.createDataFrame([(i, "w " * n, float(i % 5)) for i, n in enumerate(sizes)], "doc_id bigint, text string, grade double")
+    df = df.withColumn("source", F.lit("one")).repartition(3)
+    u = (F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    numbers = {r[0]: r[1] for r in df.select("doc_id", u).collect()}
+    for worth, values in ((None, sizes), (F.col("grade"), [i % 5 for i in range(1500)])):
+        rows = [(i, n, v, numbers[i]) for i, (n, v) in enumerate(zip(sizes, values))]
+        got = {r["doc_id"] for r in mix_sources(df, share=0.3, worth=worth).collect() if r["copies"]}
+        assert got == drawn(rows, 0.3 * sum(sizes))
+
+
+def test_odds_of_documents_follow_their_worth(spark):
+    """With a tenth of the words wanted, worth four times as much gives nearly four times the chance."""
+    df = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"), F.lit("s").alias("source"))
+    worth = F.when(F.col("doc_id") % 4 == 0, 4.0).when(F.col("doc_id") % 4 == 1, 1.0).when(F.col("doc_id") % 4 == 2, float("nan"))
+    taken = defaultdict(int)
+    for r in mix_sources(df, share=0.1, worth=worth).collect():
+        taken[r["doc_id"] % 4] += r["copies"]
+    assert sum(taken.values()) == 800
+    assert 3 < taken[0] / taken[1] < 4.5
+    assert taken[1] < taken[2] < taken[0] and taken[1] < taken[3] < taken[0]
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
