@@ -9,6 +9,9 @@ from netentropy.operators.pca import PCA_FEATURES
 from netentropy.operators.profile import named_histograms, value_histograms
 from netentropy.session import reliable_checkpoint
 
+#: Up to so many buckets, their labels go into the scan as a filter.
+LISTED_BUCKETS = 1000
+
 
 def frequent_values(
     packets: DataFrame,
@@ -18,14 +21,16 @@ def frequent_values(
     features: list[str] | None = None,
 ) -> DataFrame:
     """The ``places`` most frequent values of every feature in the buckets of ``top``, a ranking
-    of a few buckets (``rank, bucket``).
+    of a few buckets (``rank, bucket``). Their labels filter the scan of ``packets``, so a table
+    that is stored in order of time is read around these buckets only.
 
     ``share`` is a value's part of the bucket's packets of that direction. Ties go to the smaller
     value, null last.
     """
-    chosen = packets.join(
-        F.broadcast(top.select("bucket", F.col("rank").alias("bucket_rank"))), "bucket"
-    )
+    labels = [r["bucket"] for r in top.select("bucket").limit(LISTED_BUCKETS + 1).collect()]
+    if len(labels) <= LISTED_BUCKETS:
+        packets = packets.filter(F.col("bucket").isin(labels))
+    chosen = packets.join(top.select("bucket", F.col("rank").alias("bucket_rank")), "bucket")
     key = ["bucket_rank", "bucket", "feature"]
     features = PCA_FEATURES if features is None else list(features)
     counts = reliable_checkpoint(
