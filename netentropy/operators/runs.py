@@ -21,16 +21,18 @@ def assign_runs(
     seq: str = "seq",
     label: str = "bucket",
     then: list[str] | None = None,
+    block: str | None = None,
 ) -> DataFrame:
     """Adds ``run_start`` to every row: the sequence number at which its run begins.
 
     ``then`` names columns that order rows with the same number; ``run_start`` is then a struct
-    of the number and these columns, which tells apart runs that begin at one number.
+    of the number and these columns, which tells apart runs that begin at one number. ``block``
+    names a column for the number of each row's block; rows of one block are in one task, so
+    grouping by ``group`` and ``block`` moves none of them.
     """
     group = list(group if group is not None else ["capture_id"])
     order = [seq, *(then or [])]
-    block = [*group, "_block"]
-    within = Window.partitionBy(*block).orderBy(*order)
+    within = Window.partitionBy(*group, "_block").orderBy(*order)
     before = F.lag(F.struct(F.col(label).alias("label"))).over(within)
     goes_on = before.isNotNull() & before["label"].eqNullSafe(F.col(label))
     rows = (
@@ -39,11 +41,12 @@ def assign_runs(
         .withColumn("_first", F.when(~goes_on, F.col("_at")))
         .withColumn("_start", F.last("_first", ignorenulls=True).over(within))
     )
-    joined = rows.join(_continued_blocks(rows, group, label), on=block, how="left")
+    joined = rows.join(_continued_blocks(rows, group, label), on=[*group, "_block"], how="left")
     start = F.when(F.col("_start") == F.col("_block_start"), F.col("_carried"))
-    return joined.withColumn("run_start", F.coalesce(start, F.col("_start"))).drop(
-        "_block", "_at", "_first", "_start", "_block_start", "_carried"
+    tagged = joined.withColumn("run_start", F.coalesce(start, F.col("_start"))).drop(
+        "_at", "_first", "_start", "_block_start", "_carried"
     )
+    return tagged.withColumnRenamed("_block", block) if block else tagged.drop("_block")
 
 
 def _continued_blocks(rows: DataFrame, group: list[str], label: str) -> DataFrame:
