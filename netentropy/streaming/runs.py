@@ -37,7 +37,8 @@ def _tagged(batch: DataFrame, open_: DataFrame | None) -> DataFrame:
 def _whole_and_split(counts: DataFrame, open_: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """The counts of runs that lie inside one block, and the summed counts of all others."""
     edges = counts.groupBy("capture_id", "block").agg(F.min("run_start").alias("_first"), F.max("run_start").alias("_last"))
-    marked = counts.join(edges, ["capture_id", "block"])
+    # One row per block is small enough for every task; the counts would be shuffled otherwise.
+    marked = counts.join(F.broadcast(edges), ["capture_id", "block"])
     inside = (F.col("run_start") > F.col("_first")) & (F.col("run_start") < F.col("_last"))
     columns = [*KEYS, "feature", "value", "n", "bytes"]
     parts = marked.filter(~inside).select(columns)
@@ -62,7 +63,7 @@ def run_batches(root: str, attach_host: Callable[[DataFrame], DataFrame], host:
         whole, split = _whole_and_split(counts, open_)
         split = reliable_checkpoint(split)
         last = split.groupBy("capture_id").agg(F.max("run_start").alias("last_start"))
-        marked = split.join(last, "capture_id")
+        marked = split.join(F.broadcast(last), "capture_id")
         closed = whole.unionByName(marked.filter(F.col("run_start") < F.col("last_start")).drop("last_start"))
         profile = profile_from_histograms(closed, KEYS).select(*KEYS, "bytes", "packets", *PROFILE_FEATURES)
         append_batch(profile, f"{root}/closed", batch_id)
